@@ -17,7 +17,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators import extract
@@ -138,8 +138,7 @@ class SilverLoads:
 
     def records_as_of(self, as_of: dt.datetime) -> DataFrame:
         parsed = self.parsed_catalogue().where(F.col("delivered_at") <= F.lit(as_of).cast("timestamp"))
-        newest = Window.partitionBy("path").orderBy(F.col("delivered_at").desc())
-        latest = parsed.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+        latest = catalogue.latest_per_path(parsed)
         return latest.where("accepted").select("path", "delivered_at", *catalogue.RECORD_FIELDS)
 
     def plays(self, run: LoadRun) -> DataFrame:
