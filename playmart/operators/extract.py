@@ -51,27 +51,30 @@ def plays_of(events: DataFrame) -> DataFrame:
     return filter_plays(events).select(*EVENT_FIELDS)
 
 
-def stage_batch(rows: DataFrame, columns: list[str], quarantine: Column) -> DataFrame:
-    """Distinct rows over ``columns`` with the quarantine flag of the load."""
-    return rows.select(*columns).distinct().withColumn("is_quarantined", quarantine)
+def stage_batch(rows: DataFrame, columns: list[str], quarantine: Column, by: list[str] | None = None) -> DataFrame:
+    """Distinct rows over ``columns`` (per ``by`` group) with the quarantine flag of the load."""
+    by = by or []
+    return rows.select(*by, *columns).distinct().withColumn("is_quarantined", quarantine)
 
 
-def songs_batch(records: DataFrame) -> DataFrame:
-    return stage_batch(songs_table(records), SONG_COLUMNS, null_key_rule("song_id"))
+def songs_batch(records: DataFrame, by: list[str] | None = None) -> DataFrame:
+    return stage_batch(records, SONG_COLUMNS, null_key_rule("song_id"), by)
 
 
-def artists_batch(records: DataFrame) -> DataFrame:
-    return stage_batch(artists_table(records), ARTIST_COLUMNS, null_key_rule("artist_id"))
+def artists_batch(records: DataFrame, by: list[str] | None = None) -> DataFrame:
+    return stage_batch(records, ARTIST_COLUMNS, null_key_rule("artist_id"), by)
 
 
-def users_batch(plays: DataFrame) -> DataFrame:
-    return stage_batch(plays, USER_COLUMNS, null_key_rule("userId"))
+def users_batch(plays: DataFrame, by: list[str] | None = None) -> DataFrame:
+    return stage_batch(plays, USER_COLUMNS, null_key_rule("userId"), by)
 
 
-def log_batch(plays: DataFrame) -> DataFrame:
+def log_batch(plays: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Distinct plays with start_time, the composite event key and the suspect flag."""
-    staged = plays.select(*EVENT_FIELDS).distinct()
+    by = by or []
+    staged = plays.select(*by, *EVENT_FIELDS).distinct()
     return staged.select(
+        *by,
         event_key().alias("event_key"),
         *EVENT_FIELDS,
         start_time("ts").alias("start_time"),
@@ -79,13 +82,20 @@ def log_batch(plays: DataFrame) -> DataFrame:
     )
 
 
-def time_batch(plays: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The time dimension's rows for one load: distinct ts, NULL flagged."""
-    times = time_table(plays)
+def time_batch(plays: DataFrame, run_ts: dt.datetime | Column, by: list[str] | None = None) -> DataFrame:
+    """The time dimension's rows for one load: distinct ts, NULL flagged.
+
+    With ``by``, ``run_ts`` is a column of ``plays`` and rows are per group.
+    """
+    by = by or []
+    stamp = run_ts if isinstance(run_ts, Column) else F.lit(run_ts)
+    times = plays.select(*by, "ts", stamp.cast("timestamp").alias("inserted_date")).distinct()
     return times.select(
+        *by,
         "ts",
-        "start_time",
-        *[F.col(c).cast("bigint").alias(c) for c in ("week", "weekday", "day", "hour")],
-        F.lit(run_ts).cast("timestamp").alias("inserted_date"),
+        start_time("ts").alias("start_time"),
+        *[part.cast("bigint").alias(name) for name, part in calendar_parts("ts").items()
+          if name in ("week", "weekday", "day", "hour")],
+        "inserted_date",
         F.col("ts").isNull().alias("is_quarantined"),
     )

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from playmart.operators import extract
 from playmart.operators.history import DIMENSIONS, MERGE_RULES
 from playmart.operators.matching import fact_songplays
-from playmart.schemas import DIM_TIME, SONG_FILE
+from playmart.schemas import DIM_TIME, EVENT_FIELDS, SONG_FILE
 from playmart.session import new_folder, work_root
 from playmart.sources import catalogue, files
-from playmart.sources.events import window_plays
+from playmart.sources.events import filter_plays
 from playmart.sources.lake import materialize
 
 SILVER_TABLES = ["dim_time", "dim_songs", "dim_artists", "dim_user", "dim_log_data"]
@@ -50,12 +50,27 @@ class Sources:
     load_runs: DataFrame
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than the session has cores.
+
+    Such a table is scanned by a task or two, and the CPU-bound steps that
+    follow (JSON parsing, partial aggregation) would run on those few cores.
+    It is spread round-robin once after the scan; filters and column pruning
+    still reach the scan. A large table, stored in many files, is read as is.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """Open ``song_files``, ``listen_events`` and ``load_runs`` Parquet tables in a folder."""
     base = data_dir.rstrip("/")
     return Sources(
-        song_files=spark.read.parquet(f"{base}/song_files.parquet"),
-        listen_events=spark.read.parquet(f"{base}/listen_events.parquet"),
+        song_files=spread_scan(spark.read.parquet(f"{base}/song_files.parquet")),
+        listen_events=spread_scan(spark.read.parquet(f"{base}/listen_events.parquet")),
         load_runs=spark.read.parquet(f"{base}/load_runs.parquet"),
     )
 
@@ -98,9 +113,9 @@ class SilverStore:
                     return folder
         return None
 
-    def save(self, table: str, run_id: int, df: DataFrame) -> DataFrame:
+    def save(self, table: str, run_id: int, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         folder = f"{self._table_root(table)}/r{run_id:09d}-{uuid.uuid4().hex[:8]}"
-        return materialize(df, folder)
+        return materialize(df, folder, partition_by)
 
     def load(self, table: str, run_id: int) -> DataFrame | None:
         folder = self.folder(table, run_id)
@@ -136,28 +151,74 @@ class SilverLoads:
                 self._parsed = self.store.save("parsed_catalogue", 0, staged)
         return self._parsed
 
-    def records_as_of(self, as_of: dt.datetime) -> DataFrame:
-        parsed = self.parsed_catalogue().where(F.col("delivered_at") <= F.lit(as_of).cast("timestamp"))
-        latest = catalogue.latest_per_path(parsed)
-        return latest.where("accepted").select("path", "delivered_at", *catalogue.RECORD_FIELDS)
-
-    def plays(self, run: LoadRun) -> DataFrame:
-        return window_plays(self.sources.listen_events, run.log_from, run.log_to)
+    def _records_by_run(self, runs: list[LoadRun]) -> DataFrame:
+        """Accepted song records of the catalogue as of each run's run_ts, with run_id.
 
-    def batch(self, table: str, run: LoadRun) -> DataFrame:
-        """The staged rows ``table`` loads in ``run``."""
+        Each delivered file is tagged with the runs that see it (delivered
+        no later than their run_ts); then per run and path the newest file
+        counts. The schedule is a handful of literals, not a join.
+        """
+        visible = F.filter(
+            F.array(*[F.struct(F.lit(r.run_id).cast("bigint").alias("run_id"),
+                               F.lit(r.run_ts).cast("timestamp").alias("run_ts")) for r in runs]),
+            lambda r: r["run_ts"] >= F.col("delivered_at"),
+        )
+        tagged = self.parsed_catalogue().select("*", F.explode(visible).alias("_run")).select(
+            F.col("_run.run_id").alias("run_id"), "*"
+        ).drop("_run")
+        latest = catalogue.latest_per_path(tagged, by=["run_id"])
+        return latest.where("accepted").select("run_id", "path", "delivered_at", *catalogue.RECORD_FIELDS)
+
+    def _plays_by_run(self) -> DataFrame:
+        """Plays tagged with every run whose window holds their daily file.
+
+        The runs' windows are expanded to (run_id, run_ts, log_date) rows, a
+        table whose size is set by the schedule alone, and broadcast to an
+        equi-join on log_date: the log is scanned once for all runs.
+        """
+        days = self.sources.load_runs.select(
+            F.col("run_id").cast("bigint").alias("run_id"),
+            F.col("run_ts").cast("timestamp").alias("run_ts"),
+            F.explode(F.sequence("log_from", "log_to")).alias("log_date"),
+        )
+        dated = filter_plays(self.sources.listen_events).select("log_date", *EVENT_FIELDS)
+        return dated.join(F.broadcast(days), "log_date").drop("log_date")
+
+    def _stage_all(self, table: str, runs: list[LoadRun]) -> DataFrame:
+        by = ["run_id"]
+        if table in ("dim_songs", "dim_artists"):
+            records = self._records_by_run(runs)
+            if table == "dim_songs":
+                return extract.songs_batch(records, by=by)
+            return extract.artists_batch(records, by=by)
+        plays = self._plays_by_run()
         if table == "dim_time":
-            return extract.time_batch(self.plays(run), run.run_ts)
-        if table == "dim_songs":
-            return extract.songs_batch(self.records_as_of(run.run_ts))
-        if table == "dim_artists":
-            return extract.artists_batch(self.records_as_of(run.run_ts))
+            return extract.time_batch(plays, F.col("run_ts"), by=by)
         if table == "dim_user":
-            return extract.users_batch(self.plays(run))
+            return extract.users_batch(plays, by=by)
         if table == "dim_log_data":
-            return extract.log_batch(self.plays(run))
+            return extract.log_batch(plays, by=by)
         raise ValueError(f"unknown silver table {table!r}")
 
+    def staged_batches(self, table: str) -> DataFrame:
+        """The staged batch of ``table`` for every scheduled run, with its run_id.
+
+        Batches depend on the inputs and the schedule only, never on silver
+        state, so all runs are staged in one pass and kept partitioned by
+        run_id, as the load's quality-check table.
+        """
+        runs = load_schedule(self.sources.load_runs)
+        slot = runs[-1].run_id if runs else 0
+        stage = self.store.load(f"stage_{table}", slot)
+        if stage is None:
+            stage = self.store.save(f"stage_{table}", slot, self._stage_all(table, runs), ["run_id"])
+        return stage
+
+    def batch(self, table: str, run: LoadRun) -> DataFrame:
+        """The staged rows ``table`` loads in ``run``."""
+        stage = self.staged_batches(table)
+        return stage.where(F.col("run_id") == run.run_id).drop("run_id")
+
     # ------------------------------------------------------------ advancing
 
     def through(self, table: str, run_id: int | None = None) -> DataFrame:
@@ -165,6 +226,8 @@ class SilverLoads:
         runs = load_schedule(self.sources.load_runs, run_id)
         if not runs:
             return self._empty(table)
+        if table == "dim_time":
+            return self.batch(table, runs[-1]).select(*DIM_TIME.fieldNames())
         state, start = None, 0
         for i in range(len(runs) - 1, -1, -1):
             state = self.store.load(table, runs[i].run_id)
@@ -178,19 +241,9 @@ class SilverLoads:
         return state
 
     def apply(self, table: str, state: DataFrame, run: LoadRun) -> DataFrame:
-        """Stage ``run``'s batch, merge it into ``state`` and commit the snapshot."""
-        staged = self.store.save(f"stage_{table}", run.run_id, self.batch(table, run))
-        if table == "dim_time":
-            new_state = staged
-        else:
-            merge = MERGE_RULES[self.rule]
-            new_state = merge(state, staged, DIMENSIONS[table], run.run_ts)
-        return self.store.save(table, run.run_id, new_state)
-
-    def staged(self, table: str, run_id: int) -> DataFrame:
-        """The committed staged batch of ``table`` in a run (loads it first if needed)."""
-        self.through(table, run_id)
-        return self.store.load(f"stage_{table}", run_id)
+        """Merge ``run``'s staged batch into ``state`` and commit the snapshot."""
+        merge = MERGE_RULES[self.rule]
+        return self.store.save(table, run.run_id, merge(state, self.batch(table, run), DIMENSIONS[table], run.run_ts))
 
     def _empty(self, table: str) -> DataFrame:
         if table == "dim_time":
@@ -210,14 +263,10 @@ class SilverLoads:
         last = runs[-1].run_id
         songs = self.through("dim_songs", last)
         log = self.through("dim_log_data", last)
-        self.through("dim_time", last)
         if cumulative:
-            times = None
-            for run in runs:
-                snapshot = self.store.load("dim_time", run.run_id).select("ts")
-                times = snapshot if times is None else times.unionByName(snapshot)
+            times = self.staged_batches("dim_time").where(F.col("run_id") <= last).select("ts")
         else:
-            times = self.store.load("dim_time", last)
+            times = self.through("dim_time", last)
         if current_only:
             keep = F.col("is_current") & ~F.col("is_quarantined")
             songs, log = songs.where(keep), log.where(keep)
@@ -249,12 +298,7 @@ def load_report(loads: SilverLoads, run_id: int | None = None) -> DataFrame:
     parts = []
     for table in SILVER_TABLES:
         loads.through(table, last)
-        staged = None
-        for run in runs:
-            batch = loads.store.load(f"stage_{table}", run.run_id).select(
-                F.lit(run.run_id).cast("bigint").alias("run_id"), "is_quarantined"
-            )
-            staged = batch if staged is None else staged.unionByName(batch)
+        staged = loads.staged_batches(table).where(F.col("run_id") <= last)
         staged_counts = staged.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("staged_rows"),
             F.sum(F.col("is_quarantined").cast("long")).alias("quarantined_rows"),

@@ -53,17 +53,18 @@ def catalogue_as_of(song_files: DataFrame, as_of: dt.datetime | None = None) ->
     return latest_per_path(files)
 
 
-def latest_per_path(files: DataFrame) -> DataFrame:
-    """Per path, the row with the greatest delivered_at.
+def latest_per_path(files: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per path (and ``by`` columns), the row with the greatest delivered_at.
 
     Rows are spread by path over the session's shuffle partitions, a number
     adaptive execution keeps as is: parsing JSON after this step is CPU-bound,
     and coalescing a small catalogue into one partition would parse it on one
     core. The window then reuses this partitioning.
     """
+    keys = [*(by or []), "path"]
     partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.repartition(partitions, "path")
-    newest_first = Window.partitionBy("path").orderBy(F.col("delivered_at").desc())
+    spread = files.repartition(partitions, *keys)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("delivered_at").desc())
     return spread.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 

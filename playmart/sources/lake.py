@@ -65,8 +65,11 @@ def partition_counts(spark: SparkSession, dataset: str, by: list[str]) -> DataFr
     return read_dataset(spark, dataset).groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def materialize(df: DataFrame, folder: str) -> DataFrame:
+def materialize(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder and read it back, cutting the lineage."""
     spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(folder)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
     return spark.read.parquet(folder)
