@@ -87,7 +87,10 @@ def parse_song_files(files: DataFrame) -> DataFrame:
     Rejected rows keep NULL fields and ``accepted`` false.
     """
     doc = F.try_parse_json(F.col("body"))
-    checks = [F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))]
+    # the parser stops after the first value, so text after the closing brace
+    # is caught by requiring the body to end with it
+    whole = F.regexp_replace(F.col("body"), r"\s+$", "").endswith("}")
+    checks = [F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<") & whole, F.lit(False))]
     values = []
     for field in SONG_RECORD.fields:
         path = f"$.{field.name}"
