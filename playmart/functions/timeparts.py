@@ -66,12 +66,6 @@ def time_hour(ts: Column | str) -> Column:
     return (_ms_of_day(ts) / 3_600_000).cast("int")
 
 
-def hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding the instant, as a timestamp."""
-    ms = _ms(ts)
-    return F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
-
-
 def calendar_parts(ts: Column | str) -> dict[str, Column]:
     """The time table's derived columns, by name."""
     return {

@@ -15,7 +15,6 @@ from playmart.functions.keys import event_key
 from playmart.functions.quality import null_key_rule, suspect_play
 from playmart.functions.timeparts import calendar_parts, start_time
 from playmart.schemas import ARTIST_COLUMNS, EVENT_FIELDS, SONG_COLUMNS, TIME_COLUMNS, USER_COLUMNS
-from playmart.sources.events import filter_plays
 
 
 def songs_table(records: DataFrame) -> DataFrame:
@@ -47,10 +46,6 @@ def time_table(plays: DataFrame) -> DataFrame:
     return times.withColumns(calendar_parts("ts")).select(*TIME_COLUMNS)
 
 
-def plays_of(events: DataFrame) -> DataFrame:
-    return filter_plays(events).select(*EVENT_FIELDS)
-
-
 def stage_batch(rows: DataFrame, columns: list[str], quarantine: Column, by: list[str] | None = None) -> DataFrame:
     """Distinct rows over ``columns`` (per ``by`` group) with the quarantine flag of the load."""
     by = by or []

@@ -32,7 +32,7 @@ def scan_song_files(spark: SparkSession, root: str, folder: str = "*/*/*") -> Da
     one three-level folder such as ``'A/A/A'``, so other files are never read.
     """
     base = root.rstrip("/")
-    files = spark.read.option("wholetext", "true").text(f"{base}/{folder}/*.json")
+    files = spark.read.text(f"{base}/{folder}/*.json", wholetext=True)
     full = F.col("_metadata.file_path")
     return files.select(
         F.regexp_extract(full, r"([^/]+/[^/]+/[^/]+/[^/]+\.json)$", 1).alias("path"),
