@@ -60,6 +60,22 @@ def move_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"REFRESH TABLE {quote(name)}")
 
 
+def reload_table(df: DataFrame, name: str, path: str) -> None:
+    """Empty a table and refill it with ``df``, keeping the table's schema.
+
+    Rows are written positionally in the table's column order, cast to its
+    column types, to the fresh folder ``path``, which the table then points
+    at; the previous folder is left for readers still using it.
+    """
+    spark = df.sparkSession
+    target = spark.table(quote(name)).schema
+    if len(df.columns) != len(target.fields):
+        raise ValueError(f"{name} has {len(target.fields)} columns, the rows have {len(df.columns)}")
+    aligned = df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)])
+    aligned.write.mode("errorifexists").parquet(path)
+    move_table(spark, name, path)
+
+
 def replace_table(df: DataFrame, name: str, path: str) -> None:
     """Drop ``name`` and store ``df`` as a new table at a fresh ``path``."""
     drop_table(df.sparkSession, name)

@@ -80,6 +80,11 @@ def test_tables_over_folders(spark, tmp_path):
     catalog.create_table_if_absent(spark, f"{db}.dim", dim.schema, str(tmp_path / "dim" / "other"))
     assert spark.table(f"`{db}`.`dim`").count() == 1
 
+    refill = spark.createDataFrame([("b", "7"), ("c", "8")], "x string, y string")
+    catalog.reload_table(refill, f"{db}.dim", str(tmp_path / "dim-reload"))
+    reloaded = spark.table(f"`{db}`.`dim`")
+    assert reloaded.columns == ["k", "v"] and sorted(r.v for r in reloaded.collect()) == [7, 8]
+
     catalog.replace_table(dim.withColumn("w", audit_stamp(__import__("datetime").datetime(2024, 1, 1))),
                           f"{db}.gold", str(tmp_path / "gold1"))
     catalog.replace_table(dim, f"{db}.gold", str(tmp_path / "gold2"))
