@@ -150,6 +150,25 @@ def top_songs_per_month(events: DataFrame, records: DataFrame, n: int = 10) -> D
     return ranked.select("year", "month", F.col("rank").cast("int"), "song_id", F.col("plays").cast("bigint"))
 
 
+def session_summary(events: DataFrame) -> DataFrame:
+    """One row per listening session (userId, sessionId) with at least one play.
+
+    Distinct plays are counted; the first and last play times bound the
+    session's listening span. Groups are (user, session) pairs, so a heavy
+    user's many sessions spread over tasks, and partial aggregation runs
+    before the shuffle.
+    """
+    plays = distinct_plays(events)
+    return plays.groupBy("userId", "sessionId").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.countDistinct("artist", "song").alias("tracks"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        ((F.max("ts") - F.min("ts")) / 1000).cast("bigint").alias("span_seconds"),
+        F.max("level").alias("level"),
+    )
+
+
 # ------------------------------------------------------------- approximations
 
 

@@ -161,6 +161,15 @@ SELECT CAST(t AS DATE) AS day, level, count(*) AS plays,
 FROM distinct_plays GROUP BY 1, 2
 """
 
+SESSION_SUMMARY_SQL = "WITH " + _PLAYS + """
+SELECT userId, sessionId, count(*) AS plays,
+    count(DISTINCT CASE WHEN artist IS NOT NULL AND song IS NOT NULL THEN (artist, song) END) AS tracks,
+    min(ts) AS first_ts, max(ts) AS last_ts,
+    CAST(trunc((max(ts) - min(ts)) / 1000) AS BIGINT) AS span_seconds,
+    max(level) AS level
+FROM distinct_plays GROUP BY userId, sessionId
+"""
+
 TOP_ARTISTS_SQL = "WITH " + _PLAYS + """
 SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist) AS INTEGER) AS rank, artist, plays, listeners
 FROM (

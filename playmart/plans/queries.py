@@ -180,6 +180,11 @@ def top_songs_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_songs_per_month(sources.listen_events, catalogue.song_records(sources.song_files))
 
 
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, tracks and listening span of every listening session."""
+    return reports.session_summary(_sources(spark, data_dir).listen_events)
+
+
 def daily_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_listeners_approx(_sources(spark, data_dir).listen_events)
 
