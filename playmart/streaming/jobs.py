@@ -130,10 +130,10 @@ def run_hourly_plays(spark: SparkSession, landing: str, output: str, checkpoint:
     hourly = unique.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("plays"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch appends the same totals again, which the newest-total
+        # read below absorbs; nothing is ever deleted
         folder = f"{output.rstrip('/')}/batch={batch_id}"
-        if files.committed(batch.sparkSession, folder):
-            return
-        batch.select(F.col("window.start").alias("window_start"), "plays").write.mode("overwrite").parquet(folder)
+        batch.select(F.col("window.start").alias("window_start"), "plays").write.mode("append").parquet(folder)
 
     query = (
         hourly.writeStream.outputMode("update")
@@ -159,15 +159,17 @@ def run_dim_user_upsert(spark: SparkSession, landing: str, output: str, checkpoi
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        target = f"{base}/state/b{batch_id:012d}"
-        if files.committed(session, target):
+        prefix = f"b{batch_id:012d}-"
+        done = [n for n in files.child_folders(session, f"{base}/state") if n.startswith(prefix)]
+        if any(files.committed(session, f"{base}/state/{n}") for n in done):
             return
+        target = f"{base}/state/{prefix}{uuid.uuid4().hex[:8]}"
         previous = _latest_state(session, base)
         state = session.read.parquet(previous) if previous else DIM_USER.empty(session)
         staged = extract.users_batch(batch)
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         merged = merge_replay_safe(state, staged, DIM_USER, stamp)
-        merged.write.mode("overwrite").parquet(target)
+        merged.write.mode("errorifexists").parquet(target)
 
     plays = play_stream(spark, landing).select(*EVENT_FIELDS)
     query = (
