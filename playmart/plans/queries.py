@@ -280,9 +280,11 @@ def merge_preview_user(spark: SparkSession, data_dir: str, run_id: int | None =
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the four versioned dimensions with no or several current rows."""
     loads = _loads(spark, data_dir)
+    dims = (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA)
+    states = loads.through_all([d.name for d in dims])
     result = None
-    for dim in (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA):
-        part = history.broken_histories(loads.through(dim.name), dim)
+    for dim in dims:
+        part = history.broken_histories(states[dim.name], dim)
         result = part if result is None else result.unionByName(part)
     return result
 
@@ -318,9 +320,11 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     restart = next(i for i, r in enumerate(runs) if r.attempt > 1)
     stopped, restarted = runs[restart - 1].run_id, runs[restart].run_id
     result = None
+    dims = (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA)
     for variant in ("reference", "replay_safe"):
         loads = silver_loads(spark, sources, data_dir, variant)
-        for dim in (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA):
+        loads.through_all([d.name for d in dims], restarted)
+        for dim in dims:
             counts = []
             for label, run_id in (("stop", stopped), ("restart", restarted)):
                 state = loads.through(dim.name, run_id)

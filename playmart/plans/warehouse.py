@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -240,6 +241,12 @@ class SilverLoads:
             state = self.apply(table, state, run)
         return state
 
+    def through_all(self, tables: list[str], run_id: int | None = None) -> dict[str, DataFrame]:
+        """Advance several tables at once; their chains are independent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {t: pool.submit(self.through, t, run_id) for t in tables}
+            return {t: f.result() for t, f in futures.items()}
+
     def apply(self, table: str, state: DataFrame, run: LoadRun) -> DataFrame:
         """Merge ``run``'s staged batch into ``state`` and commit the snapshot."""
         merge = MERGE_RULES[self.rule]
@@ -261,8 +268,8 @@ class SilverLoads:
         """
         runs = load_schedule(self.sources.load_runs, run_id)
         last = runs[-1].run_id
-        songs = self.through("dim_songs", last)
-        log = self.through("dim_log_data", last)
+        loaded = self.through_all(["dim_log_data", "dim_songs", "dim_time"], last)
+        songs, log = loaded["dim_songs"], loaded["dim_log_data"]
         if cumulative:
             times = self.staged_batches("dim_time").where(F.col("run_id") <= last).select("ts")
         else:
@@ -296,8 +303,8 @@ def load_report(loads: SilverLoads, run_id: int | None = None) -> DataFrame:
     last = runs[-1].run_id
     schedule = spark.createDataFrame([(r.run_id, r.run_ts) for r in runs], "run_id bigint, run_ts timestamp")
     parts = []
+    loads.through_all(SILVER_TABLES, last)
     for table in SILVER_TABLES:
-        loads.through(table, last)
         staged = loads.staged_batches(table).where(F.col("run_id") <= last)
         staged_counts = staged.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("staged_rows"),
