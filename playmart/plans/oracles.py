@@ -161,6 +161,13 @@ SELECT CAST(t AS DATE) AS day, level, count(*) AS plays,
 FROM distinct_plays GROUP BY 1, 2
 """
 
+TOP_TRACKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artist NULLS FIRST, song NULLS FIRST) AS INTEGER) AS rank,
+    artist, song, CAST(plays AS DOUBLE) AS plays
+FROM (SELECT artist, song, count(*) AS plays FROM listen_events WHERE page = 'NextSong' GROUP BY artist, song)
+QUALIFY rank <= 10
+"""
+
 SESSION_SUMMARY_SQL = "WITH " + _PLAYS + """
 SELECT userId, sessionId, count(*) AS plays,
     count(DISTINCT CASE WHEN artist IS NOT NULL AND song IS NOT NULL THEN (artist, song) END) AS tracks,
