@@ -7,8 +7,9 @@ as current. Closed rows never change again.
 
 Two merge rules are offered:
 
-* ``merge_reference`` keeps the rule of the original warehouse load. A current
-  row closes when a batch row with the same non-NULL key differs in a tracked
+* ``merge_reference`` (the ``'reference'`` rule) is a warehouse MERGE with a
+  close branch and an insert branch, kept exactly as such a statement behaves. A
+  current row closes when a batch row with the same non-NULL key differs in a tracked
   column, where a column differs only if both values are non-NULL and unequal.
   A batch row is inserted only when no current row has its key, so a changed
   key has no current row until a later load supplies it again, and NULL keys
@@ -149,11 +150,6 @@ def merge_reference(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts:
 # -------------------------------------------------------------- replay-safe rule
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
-    cond = _all_true([left[c].eqNullSafe(right[c]) for c in columns])
-    return left.join(right, cond, how)
-
-
 def _replay_safe_marked(current: DataFrame, batch: DataFrame, dim: Dimension) -> DataFrame:
     """Current rows with ``_closes``: key in the batch, no identical batch row."""
     identity = [dim.key, *dim.compared]
