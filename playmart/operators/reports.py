@@ -14,7 +14,7 @@ from playmart.functions.keys import event_key
 from playmart.functions.quality import bad_status, null_artist, null_user
 from playmart.functions.timeparts import time_hour, time_month, time_weekday, time_year, utc_date
 from playmart.schemas import EVENT_FIELDS, SONG_RECORD
-from playmart.sources.catalogue import parse_song_files
+from playmart.sources.catalogue import distinct_deliveries, parse_song_files
 from playmart.sources.events import distinct_plays, filter_plays
 
 # Precision of the HyperLogLog sketches used for distinct listeners:
@@ -240,8 +240,7 @@ def unmatched_plays(events: DataFrame, all_records: DataFrame) -> DataFrame:
 def catalogue_changes(song_files: DataFrame) -> DataFrame:
     """For each file delivered after the first delivery: new, rejected, was
     rejected, unchanged or changed (with the changed fields, alphabetically)."""
-    deliveries = song_files.select("path", "delivered_at", "body").dropDuplicates(["path", "delivered_at"])
-    parsed = parse_song_files(deliveries)
+    parsed = parse_song_files(distinct_deliveries(song_files))
     fields = sorted(SONG_RECORD.fieldNames())
     by_path = Window.partitionBy("path").orderBy("delivered_at")
     previous = parsed.select(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from playmart.operators import extract
 from playmart.operators.history import DIMENSIONS, MERGE_RULES
 from playmart.operators.matching import fact_songplays
-from playmart.schemas import DIM_TIME, EVENT_FIELDS, SONG_FILE
+from playmart.schemas import DIM_TIME, EVENT_FIELDS
 from playmart.session import new_folder, work_root
 from playmart.sources import catalogue, files
 from playmart.sources.events import filter_plays
@@ -147,8 +147,7 @@ class SilverLoads:
         if self._parsed is None:
             self._parsed = self.store.load("parsed_catalogue", 0)
             if self._parsed is None:
-                files_once = self.sources.song_files.select(*SONG_FILE.fieldNames()).distinct()
-                staged = catalogue.parse_song_files(files_once)
+                staged = catalogue.parse_song_files(catalogue.distinct_deliveries(self.sources.song_files))
                 self._parsed = self.store.save("parsed_catalogue", 0, staged)
         return self._parsed
 

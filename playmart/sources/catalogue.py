@@ -116,9 +116,20 @@ def song_file_rejects(song_files: DataFrame, as_of: dt.datetime | None = None) -
     return parsed.where(~F.col("accepted")).select("path", "delivered_at", "body")
 
 
+def distinct_deliveries(song_files: DataFrame) -> DataFrame:
+    """One row per delivered file (path, delivered_at); copies are identical.
+
+    Like ``latest_per_path``, the rows are spread by key over the session's
+    shuffle partitions so the JSON parse that follows uses every core.
+    """
+    partitions = int(song_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = song_files.select(*SONG_FILE.fieldNames())
+    return files.repartition(partitions, "path", "delivered_at").dropDuplicates(["path", "delivered_at"])
+
+
 def all_delivered_records(song_files: DataFrame) -> DataFrame:
     """Accepted records of every delivery, not only the latest per path."""
-    parsed = parse_song_files(song_files.select(*SONG_FILE.fieldNames()).distinct())
+    parsed = parse_song_files(distinct_deliveries(song_files))
     return parsed.where("accepted").select("path", "delivered_at", *RECORD_FIELDS)
 
 
