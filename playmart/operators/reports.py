@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import event_key
+from playmart.operators import heavy_hitters
 from playmart.functions.quality import bad_status, null_artist, null_user
 from playmart.functions.timeparts import time_hour, time_month, time_weekday, time_year, utc_date
 from playmart.schemas import EVENT_FIELDS, SONG_RECORD
@@ -189,17 +190,15 @@ def song_listeners_approx(events: DataFrame) -> DataFrame:
     )
 
 
-def top_tracks(events: DataFrame, n: int = 10) -> DataFrame:
+def top_tracks(events: DataFrame, n: int = 10, counters: int = heavy_hitters.DEFAULT_COUNTERS) -> DataFrame:
     """The ``n`` most played reported tracks (artist, song), repeats counted.
 
-    Counts come from Spark's partial and final hash aggregation, which holds
-    one counter per track and spills to disk when a task runs out of memory,
-    and the ranking from a distributed top-n that keeps ``n`` rows per task.
-    The counts are exact, so they meet any relative error allowance.
+    Found with bounded memory per task (``heavy_hitters.top_items``); the
+    reported counts are exact, which meets any relative error allowance.
     """
-    counts = filter_plays(events).groupBy("artist", "song").agg(F.count(F.lit(1)).cast("double").alias("plays"))
-    order = [F.col("plays").desc(), F.col("artist").asc_nulls_first(), F.col("song").asc_nulls_first()]
-    return _top_n(counts, n, order).select("rank", "artist", "song", "plays")
+    plays = filter_plays(events)
+    top = heavy_hitters.top_items(plays, ["artist", "song"], n, counters)
+    return top.select("rank", "artist", "song", F.col("count").cast("double").alias("plays"))
 
 
 # ------------------------------------------------------------ catalogue checks

@@ -189,3 +189,31 @@ def test_plans_push_filters_and_avoid_python_and_products(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     plan = q.top_artists(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
+
+
+def _exact_top(rows, n):
+    from collections import Counter
+    counts = Counter(rows)
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], (kv[0][0] is not None, kv[0][0] or ""),
+                                                   (kv[0][1] is not None, kv[0][1] or "")))
+    return [(a, s, c, i + 1) for i, ((a, s), c) in enumerate(order[:n])]
+
+
+def test_heavy_hitters_with_few_counters(spark):
+    from playmart.operators.heavy_hitters import top_items
+    # made-up skewed plays over many partitions, with NULL artists and songs
+    rows = []
+    for i in range(3000):
+        rows.append(("a", f"hit{i % 5}") if i % 3 == 0 else (None if i % 7 == 0 else f"x{i % 11}", f"s{i % 400}"))
+    rows += [(None, None)] * 120
+    df = spark.createDataFrame(rows, "artist string, song string").repartition(6)
+    got = [tuple(r) for r in top_items(df, ["artist", "song"], 10, counters=40).collect()]
+    assert got == _exact_top(rows, 10)
+
+
+def test_heavy_hitters_flat_input_falls_back_to_full_count(spark):
+    from playmart.operators.heavy_hitters import top_items
+    rows = [(f"a{i % 300}", "s") for i in range(3000)]
+    df = spark.createDataFrame(rows, "artist string, song string").repartition(4)
+    got = [tuple(r) for r in top_items(df, ["artist", "song"], 10, counters=20).collect()]
+    assert got == _exact_top(rows, 10)
