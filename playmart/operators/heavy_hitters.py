@@ -1,7 +1,7 @@
 """Most frequent items with bounded memory per task.
 
 Each task keeps a Misra-Gries summary of at most ``k`` counters over its rows,
-built from Arrow batches with pandas. Summaries are added up by item and the
+built from Arrow batches with Arrow's own grouping. Summaries are added up by item and the
 ``k`` largest kept: that merged summary holds every item whose count exceeds
 N / (k + 1), N being all rows (mergeable summaries). Those at most ``k``
 candidates are then counted exactly in a second pass, a semi-join against a
@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from playmart.session import work_root
+
 # Counters each task keeps.
 DEFAULT_COUNTERS = 10_000
 
@@ -28,36 +30,30 @@ def _summary_schema(items: DataFrame, keys: list[str]) -> StructType:
     return StructType([*[items.schema[k] for k in keys], StructField("_weight", LongType(), False)])
 
 
-# Inside a task, keys are text with a one-character marker so that NULL is a
-# value of its own: "\x00" stands for NULL, "\x01" prefixes any other value.
-_NULL, _VALUE = "\x00", "\x01"
-
-
-def _encode(column: pd.Series) -> pd.Series:
-    return column.map(lambda v: _NULL if v is None or v is pd.NA or (isinstance(v, float) and v != v) else _VALUE + v)
-
-
-def _decode(column: pd.Series) -> pd.Series:
-    return column.map(lambda v: None if v == _NULL else v[1:])
-
-
 def _misra_gries(keys: list[str], k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+    """Per task: Misra-Gries counters over Arrow batches, NULL keys included."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = None
         for batch in batches:
-            encoded = pd.DataFrame({key: _encode(batch[key]) for key in keys})
-            counts = encoded.groupby(keys, sort=False).size()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            if len(summary) > k:
-                values = summary.to_numpy()
-                cut = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
-                summary = summary[values > cut] - cut
-        if summary.empty:
-            return
-        out = summary.astype("int64").rename("_weight").reset_index()
-        for key in keys:
-            out[key] = _decode(out[key])
-        yield out[[*keys, "_weight"]]
+            table = pa.Table.from_batches([batch]).select(keys)
+            counts = table.group_by(keys, use_threads=False).aggregate([([], "count_all")])
+            counts = counts.select([*keys, "count_all"]).rename_columns([*keys, "_weight"])
+            if summary is not None:
+                both = pa.concat_tables([summary, counts])
+                counts = both.group_by(keys, use_threads=False).aggregate([("_weight", "sum")])
+                counts = counts.select([*keys, "_weight_sum"]).rename_columns([*keys, "_weight"])
+            summary = counts
+            if summary.num_rows > k:
+                top = pc.select_k_unstable(summary, k + 1, [("_weight", "descending")])
+                cut = pc.min(summary.column("_weight").take(top)).as_py()
+                kept = summary.filter(pc.greater(summary.column("_weight"), cut))
+                summary = kept.set_column(
+                    len(keys), "_weight", pc.subtract(kept.column("_weight"), pa.scalar(cut, pa.int64()))
+                )
+        if summary is not None and summary.num_rows:
+            weights = summary.column("_weight").cast(pa.int64())
+            yield from summary.set_column(len(keys), "_weight", weights).to_batches()
 
     return summarise
 
@@ -65,26 +61,26 @@ def _misra_gries(keys: list[str], k: int):
 def top_items(items: DataFrame, keys: list[str], n: int, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """The ``n`` most frequent ``keys`` combinations (NULLs are values) with exact counts.
 
-    ``keys`` are string columns.
-
     Columns: ``keys``, ``count``, ``rank`` (1..n by count descending, ties by
     keys ascending with NULLs first).
     """
     if counters <= n:
         raise ValueError("counters must exceed n")
     rows = items.select(*keys)
-    summaries = rows.mapInPandas(_misra_gries(keys, counters), _summary_schema(rows, keys))
+    summaries = rows.mapInArrow(_misra_gries(keys, counters), _summary_schema(rows, keys))
     merged = summaries.groupBy(*keys).agg(F.sum("_weight").alias("_weight"))
     candidates = merged.orderBy(F.col("_weight").desc()).limit(counters).drop("_weight")
     cond = [rows[k].eqNullSafe(candidates[k]) for k in keys]
     exact = rows.join(F.broadcast(candidates), cond, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
     order = [F.col("count").desc(), *[F.col(k).asc_nulls_first() for k in keys]]
-    top = exact.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    total, nth = top.select(F.lit(1)).count(), None
+    rank = F.row_number().over(Window.orderBy(*order))
+    work_root(items.sparkSession)
+    # the n result rows are kept in the checkpoint folder, so the bound check
+    # and the caller read them without recounting
+    top = exact.orderBy(*order).limit(n).withColumn("rank", rank).checkpoint()
+    counts = [r[0] for r in top.orderBy("rank").select("count").collect()]
     bound = rows.count() / (counters + 1)
-    if total == n:
-        nth = top.where(F.col("rank") == n).select("count").first()[0]
-    if total < n or nth is None or nth <= bound:
+    if len(counts) < n or counts[-1] <= bound:
         full = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-        top = full.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        top = full.orderBy(*order).limit(n).withColumn("rank", rank)
     return top.select(*keys, "count", F.col("rank").cast("int").alias("rank"))
