@@ -166,10 +166,15 @@ def run_dim_user_upsert(spark: SparkSession, landing: str, output: str, checkpoi
         target = f"{base}/state/{prefix}{uuid.uuid4().hex[:8]}"
         previous = _latest_state(session, base)
         state = session.read.parquet(previous) if previous else DIM_USER.empty(session)
-        staged = extract.users_batch(batch)
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        merged = merge_replay_safe(state, staged, DIM_USER, stamp)
-        merged.write.mode("errorifexists").parquet(target)
+        # the merge reads the staged users three times; keep them instead of
+        # parsing the daily file again each time
+        staged = extract.users_batch(batch).persist()
+        try:
+            stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            merged = merge_replay_safe(state, staged, DIM_USER, stamp)
+            merged.write.mode("errorifexists").parquet(target)
+        finally:
+            staged.unpersist()
 
     plays = play_stream(spark, landing).select(*EVENT_FIELDS)
     query = (
