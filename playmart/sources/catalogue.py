@@ -53,17 +53,23 @@ def catalogue_as_of(song_files: DataFrame, as_of: dt.datetime | None = None) ->
     return latest_per_path(files)
 
 
+def parse_partitions(spark: SparkSession) -> int:
+    """Partitions for catalogue rows ahead of parsing: the session's shuffle
+    partitions, at most four per core."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
+
+
 def latest_per_path(files: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per path (and ``by`` columns), the row with the greatest delivered_at.
 
-    Rows are spread by path over the session's shuffle partitions, a number
-    adaptive execution keeps as is: parsing JSON after this step is CPU-bound,
+    Rows are spread by path over ``parse_partitions``, a number adaptive
+    execution keeps as is: parsing JSON after this step is CPU-bound,
     and coalescing a small catalogue into one partition would parse it on one
     core. The window then reuses this partitioning.
     """
     keys = [*(by or []), "path"]
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.repartition(partitions, *keys)
+    spread = files.repartition(parse_partitions(files.sparkSession), *keys)
     newest_first = Window.partitionBy(*keys).orderBy(F.col("delivered_at").desc())
     return spread.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
@@ -119,12 +125,12 @@ def song_file_rejects(song_files: DataFrame, as_of: dt.datetime | None = None) -
 def distinct_deliveries(song_files: DataFrame) -> DataFrame:
     """One row per delivered file (path, delivered_at); copies are identical.
 
-    Like ``latest_per_path``, the rows are spread by key over the session's
-    shuffle partitions so the JSON parse that follows uses every core.
+    Like ``latest_per_path``, the rows are spread by key over
+    ``parse_partitions`` so the JSON parse that follows uses every core.
     """
-    partitions = int(song_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     files = song_files.select(*SONG_FILE.fieldNames())
-    return files.repartition(partitions, "path", "delivered_at").dropDuplicates(["path", "delivered_at"])
+    spread = files.repartition(parse_partitions(song_files.sparkSession), "path", "delivered_at")
+    return spread.dropDuplicates(["path", "delivered_at"])
 
 
 def all_delivered_records(song_files: DataFrame) -> DataFrame:
