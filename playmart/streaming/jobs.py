@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,40 @@ def play_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
     return event_stream(spark, landing, files_per_trigger).where(F.col("page") == PLAY_PAGE)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query fixes its state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps them in its
+    checkpoint; the setting is changed only while the query starts.
+    """
+    if partitions is None:
+        partitions = spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _append_parquet(df: DataFrame, output: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+def _append_parquet(df: DataFrame, output: str, checkpoint: str, partition_by: list[str] | None = None,
+                    state_partitions: int | None = None) -> None:
     """Append the stream to a Parquet folder; the file sink's log makes it exactly once."""
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    _run(writer.trigger(availableNow=True).start(output))
+    with _state_partitions(df.sparkSession, state_partitions):
+        query = writer.trigger(availableNow=True).start(output)
+    _run(query)
 
 
 def run_ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -135,13 +158,14 @@ def run_hourly_plays(spark: SparkSession, landing: str, output: str, checkpoint:
         folder = f"{output.rstrip('/')}/batch={batch_id}"
         batch.select(F.col("window.start").alias("window_start"), "plays").write.mode("append").parquet(folder)
 
-    query = (
-        hourly.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_partitions(spark, None):
+        query = (
+            hourly.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(query)
     totals = spark.read.parquet(output)
     return totals.groupBy("window_start").agg(F.max_by("plays", "batch").alias("plays"))
