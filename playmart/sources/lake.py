@@ -26,10 +26,13 @@ def write_parquet(df: DataFrame, dataset: str, partition_by: list[str] | None =
     """Publish ``df`` as the new version of ``dataset``; return its folder.
 
     With ``partition_by`` the rows go to one folder per value combination.
-    Spark's writer sorts each task's rows by those columns, so no extra
-    shuffle is added and each task writes one file per folder it touches.
+    They are first rebalanced on those columns: adaptive execution gathers
+    each folder's rows into few tasks, so a folder gets few files, and splits
+    a folder holding a large share of the rows over several tasks.
     """
     folder = f"{dataset.rstrip('/')}/{_version_name()}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
