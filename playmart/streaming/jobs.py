@@ -27,6 +27,7 @@ from playmart.operators.history import DIM_USER, merge_replay_safe
 from playmart.schemas import EVENT_FIELDS, LOGGED_EVENT, TIME_COLUMNS
 from playmart.sources import files
 from playmart.sources.events import PLAY_PAGE
+from playmart.session import work_root
 
 # How far behind the newest event time a row may still arrive. Daily files
 # hold events up to a few days late; state older than this is dropped.
@@ -118,10 +119,14 @@ def run_time_table(spark: SparkSession, landing: str, output: str, checkpoint: s
 def run_fact_songplays(spark: SparkSession, landing: str, records: DataFrame, output: str, checkpoint: str,
                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Match streamed plays to a fixed catalogue and append each new fact row once."""
+    work_root(spark)
+    # the catalogue is held fixed: computed once into the checkpoint folder
+    # instead of being derived again for every micro-batch
     catalogue = (
         records.where(F.col("title").isNotNull() & F.col("duration").isNotNull())
         .select(F.col("title").alias("song"), F.col("duration").alias("length"), "song_id", "artist_id")
         .distinct()
+        .checkpoint()
     )
     plays = play_stream(spark, landing, WEEK_OF_FILES).withWatermark("event_time", lateness)
     matched = plays.join(catalogue, ["song", "length"], "inner").select(
