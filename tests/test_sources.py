@@ -107,3 +107,17 @@ def test_register_bronze_reports_each_table(spark, tmp_path, sf001):
     assert report["user"].column_names == "userId,firstName,lastName,gender,level"
     assert report["log_data"].column_names == ",".join([*EVENT_FIELDS, "start_time"])
     assert report["log_data"].row_count == events.window_plays(sources.listen_events).count()
+
+
+def test_partial_snapshot_of_a_stopped_run_is_ignored(spark, tmp_path, sf001):
+    from playmart.plans.warehouse import SilverLoads, load_schedule, read_sources
+    loads = SilverLoads(spark, read_sources(spark, sf001), str(tmp_path / "silver"))
+    runs = load_schedule(loads.sources.load_runs)
+    loads.through("dim_user", runs[1].run_id)
+    # what a run stopped mid-write leaves: a snapshot folder without _SUCCESS
+    stray = tmp_path / "silver" / "dim_user" / f"r{runs[2].run_id:09d}-stopped"
+    stray.mkdir(parents=True)
+    (stray / "part-00000.parquet").write_bytes(b"not a finished file")
+    resumed = loads.through("dim_user", runs[2].run_id)
+    fresh = SilverLoads(spark, read_sources(spark, sf001), str(tmp_path / "fresh")).through("dim_user", runs[2].run_id)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
