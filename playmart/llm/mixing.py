@@ -56,7 +56,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     sizes = cut(docs.select("doc_id", origin.alias("origin"), size.alias("size")))
     cell = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("n") / CELL))
     placed = sizes.join(source_targets(sizes, weights, most), "origin").withColumn("cell", cell)
-    placed = placed.withColumn("block", F.expr(f"cell div {CELL}"))
+    # Dealt by cell, not by source: a source may hold a large share of all rows.
+    placed = placed.withColumn("block", F.expr(f"cell div {CELL}")).repartition("origin", "cell")
 
     cells = placed.groupBy("origin", "block", "cell").agg(F.count(F.lit(1)).alias("held"))
     blocks = cells.groupBy("origin", "block").agg(F.sum("held").alias("held"))
