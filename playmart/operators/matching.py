@@ -74,12 +74,8 @@ def fact_songplays(songs: DataFrame, log: DataFrame, times: DataFrame) -> DataFr
     ``songs`` and ``log`` are taken as given (closed and flagged rows match
     too); callers filter them for other variants.
     """
-    plays = (
-        log.where(F.col("song").isNotNull() & F.col("length").isNotNull())
-        .select(*_PLAY_OUTPUT, "song", "length")
-        .distinct()
-    )
-    in_time = match_time(plays, times)
+    plays = log.where(F.col("song").isNotNull() & F.col("length").isNotNull())
+    in_time = match_time(plays.select(*_PLAY_OUTPUT, "song", "length"), times).distinct()
     return _fact_columns(match_songs(in_time, songs)).distinct().select(*FACT_SONGPLAYS_COLUMNS)
 
 

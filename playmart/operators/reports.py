@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import event_key
-from playmart.operators import heavy_hitters
 from playmart.functions.quality import bad_status, null_artist, null_user
 from playmart.functions.timeparts import time_hour, time_month, time_weekday, time_year, utc_date
 from playmart.schemas import EVENT_FIELDS, SONG_RECORD
@@ -190,15 +189,16 @@ def song_listeners_approx(events: DataFrame) -> DataFrame:
     )
 
 
-def top_tracks(events: DataFrame, n: int = 10, counters: int = heavy_hitters.DEFAULT_COUNTERS) -> DataFrame:
+def top_tracks(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most played reported tracks (artist, song), repeats counted.
 
-    Found with bounded memory per task (``heavy_hitters.top_items``); the
-    reported counts are exact, which meets any relative error allowance.
+    One grouped count, which spills to disk where tracks outgrow memory; only each
+    task's best ``n`` meet at the end.
     """
-    plays = filter_plays(events)
-    top = heavy_hitters.top_items(plays, ["artist", "song"], n, counters)
-    return top.select("rank", "artist", "song", F.col("count").cast("double").alias("plays"))
+    tracks = filter_plays(events).groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    best = tracks.orderBy(F.desc("plays"), "artist", "song").limit(n)
+    rank = F.row_number().over(Window.orderBy(F.desc("plays"), "artist", "song"))
+    return best.select(rank.cast("int").alias("rank"), "artist", "song", F.col("plays").cast("double"))
 
 
 # ------------------------------------------------------------ catalogue checks

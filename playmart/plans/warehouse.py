@@ -17,6 +17,7 @@ import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from playmart.operators import extract
 from playmart.operators.history import DIMENSIONS, MERGE_RULES
 from playmart.operators.matching import fact_songplays
-from playmart.schemas import DIM_TIME, EVENT_FIELDS
-from playmart.session import new_folder, work_root
+from playmart.schemas import DIM_TIME, EVENT_FIELDS, LOGGED_EVENT
+from playmart.session import work_root
 from playmart.sources import catalogue, files
 from playmart.sources.events import filter_plays
 from playmart.sources.lake import materialize
@@ -51,27 +52,12 @@ class Sources:
     load_runs: DataFrame
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer splits than the session has cores.
-
-    Such a table is scanned by a task or two, and the CPU-bound steps that
-    follow (JSON parsing, partial aggregation) would run on those few cores.
-    It is spread round-robin once after the scan; filters and column pruning
-    still reach the scan. A large table, stored in many files, is read as is.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     """Open ``song_files``, ``listen_events`` and ``load_runs`` Parquet tables in a folder."""
     base = data_dir.rstrip("/")
     return Sources(
-        song_files=spread_scan(spark.read.parquet(f"{base}/song_files.parquet")),
-        listen_events=spread_scan(spark.read.parquet(f"{base}/listen_events.parquet")),
+        song_files=spark.read.parquet(f"{base}/song_files.parquet"),
+        listen_events=spark.read.schema(LOGGED_EVENT).parquet(f"{base}/listen_events.parquet"),
         load_runs=spark.read.parquet(f"{base}/load_runs.parquet"),
     )
 
@@ -89,9 +75,9 @@ def load_schedule(load_runs: DataFrame, through: int | None = None) -> list[Load
 
 
 def stable_folder(spark: SparkSession, label: str, *parts: str) -> str:
-    """A folder under the working root named by its inputs, shared within one application."""
+    """A folder under the working root named by its inputs: a later application finds the same state."""
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/playmart/{spark.sparkContext.applicationId}/{label}-{digest}"
+    return f"{work_root(spark)}/playmart/warehouse/{label}-{digest}"
 
 
 class SilverStore:
@@ -120,7 +106,25 @@ class SilverStore:
 
     def load(self, table: str, run_id: int) -> DataFrame | None:
         folder = self.folder(table, run_id)
-        return None if folder is None else self.spark.read.parquet(folder)
+        return None if folder is None else files.read_saved(self.spark, folder)
+
+    def parsed_deliveries(self, song_files: DataFrame) -> DataFrame:
+        """Every distinct delivered catalogue file, parsed.
+
+        Each call parses the deliveries that no earlier call has seen, and keeps them
+        next to the others.
+        """
+        root = self._table_root("parsed_catalogue")
+        names = files.child_folders(self.spark, root)
+        folders = [f"{root}/{n}" for n in names if files.committed(self.spark, f"{root}/{n}")]
+        known = reduce(DataFrame.unionByName, [files.read_saved(self.spark, f) for f in folders]) if folders else None
+        fresh = song_files
+        if known is not None:
+            fresh = song_files.join(known.select("path", "delivered_at"), ["path", "delivered_at"], "left_anti")
+            if fresh.isEmpty():
+                return known
+        parsed = self.save("parsed_catalogue", len(names), catalogue.parse_song_files(catalogue.distinct_deliveries(fresh)))
+        return parsed if known is None else known.unionByName(parsed)
 
 
 class SilverLoads:
@@ -143,12 +147,9 @@ class SilverLoads:
     # ------------------------------------------------------------ batches
 
     def parsed_catalogue(self) -> DataFrame:
-        """Every distinct delivered file parsed once, kept for all runs."""
+        """Every distinct delivered file, each parsed once and kept for all runs."""
         if self._parsed is None:
-            self._parsed = self.store.load("parsed_catalogue", 0)
-            if self._parsed is None:
-                staged = catalogue.parse_song_files(catalogue.distinct_deliveries(self.sources.song_files))
-                self._parsed = self.store.save("parsed_catalogue", 0, staged)
+            self._parsed = self.store.parsed_deliveries(self.sources.song_files)
         return self._parsed
 
     def _records_by_run(self, runs: list[LoadRun]) -> DataFrame:
@@ -172,9 +173,8 @@ class SilverLoads:
     def _plays_by_run(self) -> DataFrame:
         """Plays tagged with every run whose window holds their daily file.
 
-        The runs' windows are expanded to (run_id, run_ts, log_date) rows, a
-        table whose size is set by the schedule alone, and broadcast to an
-        equi-join on log_date: the log is scanned once for all runs.
+        The runs' windows are expanded to (run_id, run_ts, log_date) rows and joined
+        on log_date: the log is scanned once for all runs.
         """
         days = self.sources.load_runs.select(
             F.col("run_id").cast("bigint").alias("run_id"),
@@ -182,7 +182,7 @@ class SilverLoads:
             F.explode(F.sequence("log_from", "log_to")).alias("log_date"),
         )
         dated = filter_plays(self.sources.listen_events).select("log_date", *EVENT_FIELDS)
-        return dated.join(F.broadcast(days), "log_date").drop("log_date")
+        return dated.join(days, "log_date").drop("log_date")
 
     def _stage_all(self, table: str, runs: list[LoadRun]) -> DataFrame:
         by = ["run_id"]
@@ -280,15 +280,10 @@ class SilverLoads:
 
 
 def silver_loads(spark: SparkSession, sources: Sources, data_dir: str, rule: str = "reference") -> SilverLoads:
-    """Silver loads for the tables in ``data_dir``, shared by all jobs of this application."""
+    """Silver loads for the tables in ``data_dir``, resumed by every job and application that names them."""
     return SilverLoads(spark, sources, stable_folder(spark, f"silver-{rule}", data_dir), rule)
 
 
-def fresh_silver_loads(spark: SparkSession, sources: Sources, rule: str = "reference") -> SilverLoads:
-    """Silver loads in a new, empty folder."""
-    return SilverLoads(spark, sources, new_folder(spark, f"silver-{rule}"), rule)
-
-
 def load_report(loads: SilverLoads, run_id: int | None = None) -> DataFrame:
     """Per run and silver table: rows staged, flagged, inserted and closed.
 

@@ -8,7 +8,9 @@ Parquet tables cannot be merged in place, so a table moves to a new folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from playmart.sources import files
 
 
 def quote(name: str) -> str:
@@ -29,29 +31,38 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
 
 
+def _columns(fields: list[StructField]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
+def _saved_columns(spark: SparkSession, path: str, without: set[str] = frozenset()) -> str:
+    """Column list of the dataset at ``path`` for CREATE TABLE; empty if its schema was not saved."""
+    schema = files.saved_schema(spark, path)
+    return f"({_columns([f for f in schema.fields if f.name not in without])})" if schema else ""
+
+
 def external_table(spark: SparkSession, name: str, path: str) -> None:
     """Create or replace a table over the Parquet files at ``path``; nothing is copied."""
     drop_table(spark, name)
-    spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION {_literal(path)}")
+    spark.sql(f"CREATE TABLE {quote(name)} {_saved_columns(spark, path)} USING parquet LOCATION {_literal(path)}")
 
 
-def external_table_flat(spark: SparkSession, name: str, path: str) -> None:
-    """Like ``external_table`` over a partitioned folder, read recursively.
+def external_table_flat(spark: SparkSession, name: str, path: str, partitions: list[str]) -> None:
+    """Like ``external_table`` over a folder partitioned by ``partitions``, read recursively.
 
     Every file under the partition folders is read, and the partition columns
     are not exposed (they live only in folder names).
     """
     drop_table(spark, name)
     spark.sql(
-        f"CREATE TABLE {quote(name)} USING parquet "
+        f"CREATE TABLE {quote(name)} {_saved_columns(spark, path, set(partitions))} USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(path)}"
     )
 
 
 def create_table_if_absent(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
     """Create an empty typed table at ``path``; an existing table is left alone."""
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}) USING parquet LOCATION {_literal(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({_columns(schema.fields)}) USING parquet LOCATION {_literal(path)}")
 
 
 def move_table(spark: SparkSession, name: str, path: str) -> None:

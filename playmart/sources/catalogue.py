@@ -21,6 +21,8 @@ from playmart.schemas import SONG_FILE, SONG_RECORD
 _NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+_END = "~end"
+
 RECORD_FIELDS = SONG_RECORD.fieldNames()
 
 
@@ -53,25 +55,11 @@ def catalogue_as_of(song_files: DataFrame, as_of: dt.datetime | None = None) ->
     return latest_per_path(files)
 
 
-def parse_partitions(spark: SparkSession) -> int:
-    """Partitions for catalogue rows ahead of parsing: the session's shuffle
-    partitions, at most four per core."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))
-
-
 def latest_per_path(files: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Per path (and ``by`` columns), the row with the greatest delivered_at.
-
-    Rows are spread by path over ``parse_partitions``, a number adaptive
-    execution keeps as is: parsing JSON after this step is CPU-bound,
-    and coalescing a small catalogue into one partition would parse it on one
-    core. The window then reuses this partitioning.
-    """
+    """Per path (and ``by`` columns), the row with the greatest delivered_at."""
     keys = [*(by or []), "path"]
-    spread = files.repartition(parse_partitions(files.sparkSession), *keys)
     newest_first = Window.partitionBy(*keys).orderBy(F.col("delivered_at").desc())
-    return spread.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    return files.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
 def _field_fits(kind: Column, declared) -> Column:
@@ -92,11 +80,12 @@ def parse_song_files(files: DataFrame) -> DataFrame:
 
     Rejected rows keep NULL fields and ``accepted`` false.
     """
-    doc = F.try_parse_json(F.col("body"))
-    # the parser stops after the first value, so text after the closing brace
-    # is caught by requiring the body to end with it
-    whole = F.regexp_replace(F.col("body"), r"\s+$", "").endswith("}")
-    checks = [F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<") & whole, F.lit(False))]
+    # The parser stops after the first value. Inside an array with a marker behind it,
+    # the body must be one whole value for the marker to come second.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    doc = F.try_variant_get(pair, "$[0]", "variant")
+    alone = F.try_variant_get(pair, "$[1]", "string") == _END
+    checks = [F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<") & alone, F.lit(False))]
     values = []
     for field in SONG_RECORD.fields:
         path = f"$.{field.name}"
@@ -123,14 +112,8 @@ def song_file_rejects(song_files: DataFrame, as_of: dt.datetime | None = None) -
 
 
 def distinct_deliveries(song_files: DataFrame) -> DataFrame:
-    """One row per delivered file (path, delivered_at); copies are identical.
-
-    Like ``latest_per_path``, the rows are spread by key over
-    ``parse_partitions`` so the JSON parse that follows uses every core.
-    """
-    files = song_files.select(*SONG_FILE.fieldNames())
-    spread = files.repartition(parse_partitions(song_files.sparkSession), "path", "delivered_at")
-    return spread.dropDuplicates(["path", "delivered_at"])
+    """One row per delivered file (path, delivered_at); copies are identical."""
+    return song_files.select(*SONG_FILE.fieldNames()).dropDuplicates(["path", "delivered_at"])
 
 
 def all_delivered_records(song_files: DataFrame) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+SCHEMA_FILE = "_schema.json"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -28,3 +33,32 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def save_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Keep the schema next to a dataset's files: a partitioned write without rows leaves no file to read it from."""
+    fs, path = _fs_path(spark, f"{folder.rstrip('/')}/{SCHEMA_FILE}")
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(schema.json(), "utf-8"))
+    finally:
+        out.close()
+
+
+def saved_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The schema kept by ``save_schema``, or None."""
+    fs, path = _fs_path(spark, f"{folder.rstrip('/')}/{SCHEMA_FILE}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text))
+
+
+def read_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a dataset folder under its saved schema, so that one without rows reads as empty."""
+    schema = saved_schema(spark, folder)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(folder)

@@ -37,6 +37,7 @@ def write_parquet(df: DataFrame, dataset: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+    files.save_schema(df.sparkSession, folder, df.schema)
     return folder
 
 
@@ -60,7 +61,7 @@ def read_dataset(spark: SparkSession, dataset: str) -> DataFrame:
     folder = current_version(spark, dataset)
     if folder is None:
         raise FileNotFoundError(f"no committed version under {dataset}")
-    return spark.read.parquet(folder)
+    return files.read_saved(spark, folder)
 
 
 def partition_counts(spark: SparkSession, dataset: str, by: list[str]) -> DataFrame:
@@ -75,4 +76,5 @@ def materialize(df: DataFrame, folder: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    return spark.read.parquet(folder)
+    files.save_schema(spark, folder, df.schema)
+    return files.read_saved(spark, folder)

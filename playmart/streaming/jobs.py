@@ -4,8 +4,9 @@ The log arrives as one JSON Lines file per day under ``<landing>/log_date=<day>/
 Each job reads it with the declared event schema, one file per micro-batch so
 days are processed in arrival order, and keeps its progress in a checkpoint
 folder: a stopped job restarts where it left off, neither losing nor
-repeating a row. Stateful steps keep state only for a bounded span of event
-time (a watermark) rather than for the whole history.
+repeating a row. Jobs that keep each row once compare a micro-batch with the
+rows already stored for the same event dates, so a row counts however late it
+arrives, and memory does not grow with the history.
 
 Every ``run_*`` function processes what has landed and returns once caught up
 (``availableNow``); the same query runs continuously with another trigger.
@@ -15,11 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from playmart.functions.timeparts import calendar_parts, start_time
 from playmart.operators import extract
@@ -27,11 +28,7 @@ from playmart.operators.history import DIM_USER, merge_replay_safe
 from playmart.schemas import EVENT_FIELDS, LOGGED_EVENT, TIME_COLUMNS
 from playmart.sources import files
 from playmart.sources.events import PLAY_PAGE
-from playmart.session import work_root
-
-# How far behind the newest event time a row may still arrive. Daily files
-# hold events up to a few days late; state older than this is dropped.
-DEFAULT_LATENESS = "7 days"
+from playmart.sources.lake import materialize
 
 # Daily files per micro-batch for jobs whose result does not depend on the
 # order of files within a batch (a week at a time). Jobs that keep the first
@@ -39,54 +36,73 @@ DEFAULT_LATENESS = "7 days"
 WEEK_OF_FILES = 7
 
 
-def event_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The event log as a stream of daily files, with ``event_time`` from ts."""
-    stream = (
-        spark.readStream.schema(LOGGED_EVENT)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .json(landing)
-    )
-    return stream.withColumn("event_time", F.timestamp_millis("ts"))
+def event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The event log as a stream of daily files; without a number, all that have landed form one batch."""
+    reader = spark.readStream.schema(LOGGED_EVENT)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.json(landing)
 
 
-def play_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def play_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
     return event_stream(spark, landing, files_per_trigger).where(F.col("page") == PLAY_PAGE)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Start a stateful query with ``partitions`` state partitions.
-
-    A streaming query fixes its state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts and keeps them in its
-    checkpoint; the setting is changed only while the query starts.
-    """
-    if partitions is None:
-        partitions = spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _append_parquet(df: DataFrame, output: str, checkpoint: str, partition_by: list[str] | None = None,
-                    state_partitions: int | None = None) -> None:
+def _append_parquet(df: DataFrame, output: str, checkpoint: str) -> None:
     """Append the stream to a Parquet folder; the file sink's log makes it exactly once."""
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    with _state_partitions(df.sparkSession, state_partitions):
-        query = writer.trigger(availableNow=True).start(output)
-    _run(query)
+    _run(writer.trigger(availableNow=True).start(output))
+
+
+def _committed_batches(spark: SparkSession, output: str) -> list[str]:
+    """Names of the batch folders under ``output`` whose write has finished, in batch order."""
+    names = [n for n in files.child_folders(spark, output) if n.startswith("b")]
+    return [n for n in names if files.committed(spark, f"{output}/{n}")]
+
+
+def _stored(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """All rows that ``_append_unseen`` has stored, with their event_date."""
+    folders = [f"{output}/{n}" for n in _committed_batches(spark, output)]
+    schema = StructType([*schema.fields, StructField("event_date", DateType())])
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _append_unseen(stream: DataFrame, output: str, checkpoint: str, keys: list[str] | None = None,
+                   first: str | None = None) -> DataFrame:
+    """Append the stream's rows that are new in ``keys`` (default: all columns); return all stored rows.
+
+    ``stream`` has an event time ``ts`` in milliseconds. Rows are stored by event
+    date, and a micro-batch is compared with the stored rows of its own dates only.
+    Of equal rows in one micro-batch the one with the least ``first`` stays. A batch
+    that is already stored is skipped, so a replay changes nothing.
+    """
+    output, schema = output.rstrip("/"), stream.schema
+    keys = keys or stream.columns
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session, prefix = batch.sparkSession, f"b{batch_id:012d}-"
+        if any(n.startswith(prefix) for n in _committed_batches(session, output)):
+            return
+        rows = batch.distinct()
+        if first:
+            rows = batch.groupBy(*keys).agg(F.min(first).alias(first)).select(*batch.columns)
+        # Rows without a time share one date of their own.
+        day = F.coalesce(F.to_date(F.timestamp_millis("ts")), F.lit(dt.date(1970, 1, 1)))
+        rows = rows.withColumn("event_date", day)
+        known = _stored(session, output, schema).join(rows.select("event_date").distinct(), "event_date", "left_semi")
+        same = [rows[k].eqNullSafe(known[k]) for k in ("event_date", *keys)]
+        fresh = rows.join(known, same, "left_anti")
+        fresh.write.mode("errorifexists").partitionBy("event_date").parquet(f"{output}/{prefix}{uuid.uuid4().hex[:8]}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    _run(writer.trigger(availableNow=True).start())
+    return _stored(stream.sparkSession, output, schema)
 
 
 def run_ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint: str,
@@ -97,39 +113,32 @@ def run_ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint:
     return spark.read.parquet(output)
 
 
-def run_dedup_events(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Emit each event (equal in all 18 fields) once, at its first arrival."""
-    events = event_stream(spark, landing).withWatermark("event_time", lateness)
-    unique = events.dropDuplicates([*EVENT_FIELDS, "event_time"])
-    _append_parquet(unique.select("log_date", *EVENT_FIELDS), output, checkpoint)
-    return spark.read.parquet(output)
+def run_dedup_events(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+    """Keep each event (equal in all 18 fields) once, at its first arrival."""
+    events = event_stream(spark, landing).select("log_date", *EVENT_FIELDS)
+    return _append_unseen(events, output, checkpoint, EVENT_FIELDS, "log_date").drop("event_date")
 
 
-def run_time_table(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                   lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Add a time row the first time a play ts is seen; stored by year and month."""
-    plays = play_stream(spark, landing, WEEK_OF_FILES).withWatermark("event_time", lateness)
-    first_seen = plays.dropDuplicates(["ts", "event_time"])
-    rows = first_seen.withColumns(calendar_parts("ts")).select(*TIME_COLUMNS)
-    _append_parquet(rows, output, checkpoint, ["year", "month"])
-    return spark.read.parquet(output).select(*TIME_COLUMNS)
-
-
-def run_fact_songplays(spark: SparkSession, landing: str, records: DataFrame, output: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Match streamed plays to a fixed catalogue and append each new fact row once."""
-    work_root(spark)
-    # the catalogue is held fixed: computed once into the checkpoint folder
-    # instead of being derived again for every micro-batch
-    catalogue = (
-        records.where(F.col("title").isNotNull() & F.col("duration").isNotNull())
-        .select(F.col("title").alias("song"), F.col("duration").alias("length"), "song_id", "artist_id")
-        .distinct()
-        .checkpoint()
-    )
-    plays = play_stream(spark, landing, WEEK_OF_FILES).withWatermark("event_time", lateness)
-    matched = plays.join(catalogue, ["song", "length"], "inner").select(
+def run_time_table(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+    """Add a time row the first time a play ts is seen."""
+    plays = play_stream(spark, landing, WEEK_OF_FILES)
+    rows = plays.select("ts").withColumns(calendar_parts("ts")).select(*TIME_COLUMNS)
+    return _append_unseen(rows, output, checkpoint).drop("event_date")
+
+
+def run_fact_songplays(spark: SparkSession, landing: str, records: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Match streamed plays to a fixed catalogue and append each new fact row once.
+
+    The catalogue is stored beside the stream's progress when the job first starts,
+    and restarts read it back.
+    """
+    kept = f"{checkpoint.rstrip('/')}-catalogue"
+    if not files.committed(spark, kept):
+        songs = records.where(F.col("title").isNotNull() & F.col("duration").isNotNull())
+        songs = songs.select(F.col("title").alias("song"), F.col("duration").alias("length"), "song_id", "artist_id")
+        songs.distinct().write.mode("overwrite").parquet(kept)
+    catalogue = spark.read.parquet(kept)
+    matched = play_stream(spark, landing, WEEK_OF_FILES).join(catalogue, ["song", "length"], "inner").select(
         "ts",
         F.col("userId").alias("user_id"),
         "level",
@@ -137,52 +146,29 @@ def run_fact_songplays(spark: SparkSession, landing: str, records: DataFrame, ou
         "artist_id",
         F.col("sessionId").alias("session_id"),
         F.col("userAgent").alias("user_agent"),
-        "event_time",
     )
-    unique = matched.dropDuplicates(["ts", "user_id", "level", "song_id", "artist_id", "session_id",
-                                     "user_agent", "event_time"])
-    _append_parquet(unique.drop("event_time"), output, checkpoint)
-    return spark.read.parquet(output)
+    return _append_unseen(matched, output, checkpoint).drop("event_date")
 
 
-def run_hourly_plays(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Distinct plays per UTC hour of event time, counting events that arrive late.
+def run_hourly_plays(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
+    """Distinct plays per UTC hour of event time, however late they arrive.
 
-    Repeated events are dropped first; each micro-batch then emits the new
-    total of every hour it touched, appended with its batch id. The newest
-    total per hour is the answer, so replaying a batch changes nothing.
+    The stream stores each play once; the hours are counted from the stored plays.
     """
-    plays = play_stream(spark, landing, WEEK_OF_FILES).withWatermark("event_time", lateness)
-    unique = plays.dropDuplicates([*EVENT_FIELDS, "event_time"])
-    hourly = unique.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("plays"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch appends the same totals again, which the newest-total
-        # read below absorbs; nothing is ever deleted
-        folder = f"{output.rstrip('/')}/batch={batch_id}"
-        batch.select(F.col("window.start").alias("window_start"), "plays").write.mode("append").parquet(folder)
-
-    with _state_partitions(spark, None):
-        query = (
-            hourly.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(write)
-            .trigger(availableNow=True)
-            .start()
-        )
-    _run(query)
-    totals = spark.read.parquet(output)
-    return totals.groupBy("window_start").agg(F.max_by("plays", "batch").alias("plays"))
+    plays = play_stream(spark, landing, WEEK_OF_FILES).select(*EVENT_FIELDS)
+    hour = F.window(F.timestamp_millis("ts"), "1 hour").start
+    stored = _append_unseen(plays, output, checkpoint)
+    return stored.groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("plays"))
 
 
 def run_dim_user_upsert(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
-    """Merge each daily file's users into the user dimension with the replay-safe rule.
+    """Merge each day's users into the user dimension with the replay-safe rule.
 
-    Each micro-batch (one daily file) is merged into the newest committed
-    state and saved as a new state folder named by the batch id; a batch
-    whose state is already saved is skipped, so a replay changes nothing.
-    Rows are stamped with the time the batch was merged.
+    Each micro-batch holds what has landed since the last run. Its days are merged
+    in order, all files of a day together, into the newest committed state. The
+    state after the last day is named by the batch id; a batch whose state is
+    already saved is skipped, so a replay changes nothing. Rows are stamped with
+    the time the day was merged.
     """
     base = output.rstrip("/")
 
@@ -195,17 +181,17 @@ def run_dim_user_upsert(spark: SparkSession, landing: str, output: str, checkpoi
         target = f"{base}/state/{prefix}{uuid.uuid4().hex[:8]}"
         previous = _latest_state(session, base)
         state = session.read.parquet(previous) if previous else DIM_USER.empty(session)
-        # the merge reads the staged users three times; keep them instead of
-        # parsing the daily file again each time
-        staged = extract.users_batch(batch).persist()
-        try:
-            stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            merged = merge_replay_safe(state, staged, DIM_USER, stamp)
-            merged.write.mode("errorifexists").parquet(target)
-        finally:
-            staged.unpersist()
-
-    plays = play_stream(spark, landing).select(*EVENT_FIELDS)
+        days = [r.log_date for r in batch.select("log_date").distinct().orderBy("log_date").collect()]
+        for day in days:
+            # The merge reads the staged users three times; keep them instead of parsing the files again.
+            staged = extract.users_batch(batch.where(F.col("log_date").eqNullSafe(F.lit(day)))).persist()
+            folder = target if day == days[-1] else f"{base}/steps/{prefix}{uuid.uuid4().hex[:8]}"
+            try:
+                state = materialize(merge_replay_safe(state, staged, DIM_USER, dt.datetime.now(dt.timezone.utc)), folder)
+            finally:
+                staged.unpersist()
+
+    plays = play_stream(spark, landing, None).select("log_date", *EVENT_FIELDS)
     query = (
         plays.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)

@@ -31,6 +31,9 @@ def test_catalogue_bodies_are_accepted_or_rejected(spark):
         "fractional_year": '{"song_id": "S8", "year": 1999.5}',
         "boolean_year": '{"song_id": "S9", "year": true}',
         "trailing_text": '{"song_id": "S10"} and more',
+        "two_objects": '{"song_id": "S12"}{"song_id": "S13"}',
+        "text_ending_like_an_object": '{"song_id": "S14"} junk }',
+        "object_then_comma": '{"song_id": "S15"}, {"song_id": "S16"}',
         "extra_field": '{"song_id": "S11", "mood": "calm"}',
     }
     rows = spark.createDataFrame(list(bodies.items()), "path string, body string")
@@ -43,8 +46,8 @@ def test_catalogue_bodies_are_accepted_or_rejected(spark):
 
 
 @pytest.mark.parametrize("ts,expected", [
-    (1541106106796, ("2018-11-01 21:01:46", 2018, 11, 44, 5, 305, 21)),
-    (1543109954796, ("2018-11-25 01:39:14", 2018, 11, 47, 1, 329, 1)),
+    (1714564805123, ("2024-05-01 12:00:05", 2024, 5, 18, 4, 122, 12)),
+    (1700370000042, ("2023-11-19 05:00:00", 2023, 11, 46, 1, 323, 5)),
     (1546214400000, ("2018-12-31 00:00:00", 2018, 12, 1, 2, 365, 0)),
     (1609459200999, ("2021-01-01 00:00:00", 2021, 1, 53, 6, 1, 0)),
     (None, (None,) * 7),
@@ -197,23 +200,3 @@ def _exact_top(rows, n):
     order = sorted(counts.items(), key=lambda kv: (-kv[1], (kv[0][0] is not None, kv[0][0] or ""),
                                                    (kv[0][1] is not None, kv[0][1] or "")))
     return [(a, s, c, i + 1) for i, ((a, s), c) in enumerate(order[:n])]
-
-
-def test_heavy_hitters_with_few_counters(spark):
-    from playmart.operators.heavy_hitters import top_items
-    # made-up skewed plays over many partitions, with NULL artists and songs
-    rows = []
-    for i in range(3000):
-        rows.append(("a", f"hit{i % 5}") if i % 3 == 0 else (None if i % 7 == 0 else f"x{i % 11}", f"s{i % 400}"))
-    rows += [(None, None)] * 120
-    df = spark.createDataFrame(rows, "artist string, song string").repartition(6)
-    got = [tuple(r) for r in top_items(df, ["artist", "song"], 10, counters=40).collect()]
-    assert got == _exact_top(rows, 10)
-
-
-def test_heavy_hitters_flat_input_falls_back_to_full_count(spark):
-    from playmart.operators.heavy_hitters import top_items
-    rows = [(f"a{i % 300}", "s") for i in range(3000)]
-    df = spark.createDataFrame(rows, "artist string, song string").repartition(4)
-    got = [tuple(r) for r in top_items(df, ["artist", "song"], 10, counters=20).collect()]
-    assert got == _exact_top(rows, 10)
