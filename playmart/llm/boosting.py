@@ -73,29 +73,39 @@ def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return ends, np.maximum.accumulate(rates)
 
 
-def fit(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 3, shrink: float = 0.2, n_bins: int = 32) -> BoostedTrees:
-    """Boost log-loss trees on four fifths of the rows and calibrate on the rest.
-
-    If the rest has fewer than ten rows of a label, all rows serve for both. With one
-    label only, every row gets a rate near that label.
-    """
+def boost(x: np.ndarray, y: np.ndarray, trees: int, depth: int, shrink: float, n_bins: int) -> BoostedTrees:
+    """Boosted log-loss trees without calibration."""
     quantiles = np.linspace(0, 1, n_bins)[1:-1]
     edges = [np.unique(np.quantile(x[:, i], quantiles)) for i in range(x.shape[1])]
     # A feature that is zero nearly everywhere still gets a cut above zero.
     edges = [np.unique(np.append(e, [1e-12, *np.quantile(c[c > 0], [0.25, 0.5, 0.75])])) if (c > 0).any() else e for e, c in zip(edges, x.T)]
-    held = np.arange(len(y)) % 5 == 4
-    if min(y[held].sum(), (1 - y[held]).sum()) < 10:
-        held[:] = False
-    bins, n = binned(x[~held], edges), max(len(e) for e in edges) + 1
-    t = y[~held].astype(float)
-    rate = (t.sum() + 0.5) / (len(t) + 1)
+    bins, n = binned(x, edges), max(len(e) for e in edges) + 1
+    rate = (y.sum() + 0.5) / (len(y) + 1)
     model = BoostedTrees(edges, [], float(np.log(rate / (1 - rate))), np.zeros(1), np.zeros(1))
-    margin = np.full(len(t), model.base)
+    margin = np.full(len(y), model.base)
     for _ in range(trees):
         p = 1 / (1 + np.exp(-margin))
-        tree = _grow(bins, t - p, p * (1 - p), depth, n, shrink)
+        tree = _grow(bins, y - p, p * (1 - p), depth, n, shrink)
         model.trees.append(tree)
         margin += tree[2][descend(bins, tree[0], tree[1])]
-    check = held if held.any() else ~held
-    model.levels, model.rates = isotonic(model.margins(x[check]), y[check])
+    return model
+
+
+def fit(
+    x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 3, shrink: float = 0.2, n_bins: int = 32, folds: int = 5
+) -> BoostedTrees:
+    """Trees learnt from all rows, calibrated on margins that each row gets from trees learnt without its fold.
+
+    With fewer than ten rows of a label, the trees are calibrated on the rows they
+    learnt from. With one label only, every row gets a rate near that label.
+    """
+    y = y.astype(float)
+    model = boost(x, y, trees, depth, shrink, n_bins)
+    margins = model.margins(x)
+    if min(y.sum(), (1 - y).sum()) >= 10:
+        fold = np.arange(len(y)) % folds
+        for k in range(folds):
+            own = fold == k
+            margins[own] = boost(x[~own], y[~own], trees, depth, shrink, n_bins).margins(x[own])
+    model.levels, model.rates = isotonic(margins, y)
     return model

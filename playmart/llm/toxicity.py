@@ -99,7 +99,7 @@ def features(text: str, kinds: _WordKinds) -> list[float]:
     ]
 
 
-def mine_lexicon(sample: DataFrame, least: int = 4, odds: float = 8.0, size: int = 5000) -> frozenset[str]:
+def mine_lexicon(sample: DataFrame, least: int = 4, odds: float = 30.0, size: int = 5000) -> frozenset[str]:
     """``INSULTS``, and up to ``size`` words and word beginnings typical of toxic rows of ``sample`` (text, toxic).
 
     A term counts once per text, and only if no text counted before has it after the
