@@ -25,8 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one; those left without any word go."""
+    """Documents without lines that repeat an earlier one; those left without any word go.
+
+    ``n_chars`` of a text that lost lines is counted again.
+    """
     rest = without_repeated_lines(docs)
+    rest = rest.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return rest.where("removed_lines = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select(docs.columns)
 
 

@@ -23,3 +23,12 @@ def test_stages_keep_columns_and_survive_odd_rows(spark, odd_docs, no_docs):
             assert out.columns == docs.columns or stage is corpus_pipeline.STAGES[-1][1]
             assert (out.count() == 0) == (docs is no_docs)
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_character_counts_follow_removed_lines(spark):
+    """Both texts are made up for the test."""
+    line = "Bread, milk and eggs are sold here until noon on every weekday"
+    rows = [(1, line, "en", "a", len(line)), (2, f"A new first line\n{line}", "en", "a", 17 + len(line)), (3, None, "en", "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    out = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert out == {1: (line, len(line)), 2: ("A new first line", 16), 3: (None, None)}
