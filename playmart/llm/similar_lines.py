@@ -111,26 +111,30 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     )
     sets = cut(sets.select("set_a", "set_b", F.struct("r.doc_id", "r.line").alias("id"), "r.posts", "r.words", "copies"))
 
-    met = sets.where("size(posts) > 0").select("id", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
-    met = cut(met.select("id", "n", "i", F.expr("words[i]").alias("word")))
-    whole = sets.where("size(posts) > 0").select("id", "words")
+    whole = sets.where("size(posts) > 0").select(F.col("id").alias("end"), "words")
+    posts = sets.where("size(posts) > 0").select("id", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
+    posts = posts.select("id", "n", "i", F.expr("words[i]").alias("word"))
+    # Each list's earliest line; a word that leads from one line only leads nowhere.
+    heads = posts.groupBy("word").agg(F.min(F.struct("id", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    heads = heads.select("word", F.col("h.id").alias("other"), F.col("h.n").alias("m"), F.col("h.i").alias("j"))
+    met = cut(posts.join(heads, "word"))
     needed = f"({percent} * (n + m) + {99 + percent}) div {100 + percent}"
-    fits = f"100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
-
-    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Ids of ``later`` lines that match one of the ``earlier`` ones they meet."""
-        pairs = later.join(earlier, "word").where(f"other < id and {fits}").select("id", "other").distinct()
-        pairs = pairs.join(whole, "id").join(whole.select(F.col("id").alias("other"), F.col("words").alias("w")), "other")
-        both = pairs.select("id", F.size(F.array_intersect("words", "w")).alias("c"), F.expr("size(words) + size(w)").alias("s"))
+    fits = f"other < id and 100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        """Ids of the later lines of ``pairs`` (id, other) whose word set matches the earlier line's."""
+        pairs = pairs.where(fits).select("id", "other").distinct()
+        # Both lines of a pair look up their words in one join.
+        ends = pairs.select("id", "other", F.explode(F.array("id", "other")).alias("end")).join(whole, "end")
+        both = ends.groupBy("id", "other").agg(F.collect_list("words").alias("w"))
+        both = both.select("id", F.expr("size(array_intersect(w[0], w[1]))").alias("c"), F.expr("size(w[0]) + size(w[1])").alias("s"))
         return both.where(f"100 * c >= {percent} * (s - c)").select("id").distinct()
 
-    partner = F.col("id").alias("other"), F.col("n").alias("m"), F.col("i").alias("j")
     # Most lines of a large group match the earliest line of some list; only the others meet every earlier line.
-    heads = met.groupBy("word").agg(F.min(F.struct("id", "n", "i")).alias("h"))
-    heads = heads.select("word", F.col("h.id").alias("other"), F.col("h.n").alias("m"), F.col("h.i").alias("j"))
-    gone = cut(matched(met, heads))
-    left = met.join(gone, "id", "left_anti")
-    gone = gone.union(matched(left, met.select("word", *partner)))
+    gone = cut(matched(met))
+    left = met.select("id", "n", "i", "word").join(gone, "id", "left_anti")
+    earlier = met.select("word", F.col("id").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
+    gone = gone.union(matched(left.join(earlier, "word")))
 
     # One row for each set that has something to remove: its first line, and whether that goes too.
     marks = sets.join(gone.withColumn("near", F.lit(True)), "id", "left").where("copies > 1 or near")
