@@ -31,8 +31,7 @@ from playmart.sources.events import PLAY_PAGE
 from playmart.sources.lake import materialize
 
 # Daily files per micro-batch for jobs whose result does not depend on the
-# order of files within a batch (a week at a time). Jobs that keep the first
-# arrival of a row take one file per batch.
+# order of files within a batch: a week at a time.
 WEEK_OF_FILES = 7
 
 
@@ -62,7 +61,7 @@ def _append_parquet(df: DataFrame, output: str, checkpoint: str) -> None:
 
 def _committed_batches(spark: SparkSession, output: str) -> list[str]:
     """Names of the batch folders under ``output`` whose write has finished, in batch order."""
-    names = [n for n in files.child_folders(spark, output) if n.startswith("b")]
+    names = [n for n in files.child_folders(spark, output) if n.startswith("batch=")]
     return [n for n in names if files.committed(spark, f"{output}/{n}")]
 
 
@@ -70,7 +69,9 @@ def _stored(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """All rows that ``_append_unseen`` has stored, with their event_date."""
     folders = [f"{output}/{n}" for n in _committed_batches(spark, output)]
     schema = StructType([*schema.fields, StructField("event_date", DateType())])
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", output).parquet(*folders).select(*schema.names)
 
 
 def _append_unseen(stream: DataFrame, output: str, checkpoint: str, keys: list[str] | None = None,
@@ -86,7 +87,7 @@ def _append_unseen(stream: DataFrame, output: str, checkpoint: str, keys: list[s
     keys = keys or stream.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session, prefix = batch.sparkSession, f"b{batch_id:012d}-"
+        session, prefix = batch.sparkSession, f"batch=b{batch_id:012d}-"
         if any(n.startswith(prefix) for n in _committed_batches(session, output)):
             return
         rows = batch.distinct()
@@ -115,7 +116,7 @@ def run_ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint:
 
 def run_dedup_events(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     """Keep each event (equal in all 18 fields) once, at its first arrival."""
-    events = event_stream(spark, landing).select("log_date", *EVENT_FIELDS)
+    events = event_stream(spark, landing, WEEK_OF_FILES).select("log_date", *EVENT_FIELDS)
     return _append_unseen(events, output, checkpoint, EVENT_FIELDS, "log_date").drop("event_date")
 
 
