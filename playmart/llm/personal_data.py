@@ -31,6 +31,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_TORN = re.compile(r"[0-9]{2}")
 _HINT = re.compile(r"[0-9@]+")
 
 Span = tuple[int, int]
@@ -193,7 +194,9 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[list[Span]]]:
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             piece = texts[i][a:b]
             kind = int(tag[a])
-            if kind and _sound(kind, piece):
+            # A span that ends inside a run of digits is part of a longer number.
+            torn = any(_TORN.fullmatch(texts[i], max(0, edge - 1), edge + 1) for edge in (a, b))
+            if kind and not torn and _sound(kind, piece):
                 a += len(piece) - len(piece.lstrip())
                 found[i][kind - 1].append((a, a + len(piece.strip())))
     return found
