@@ -1,7 +1,8 @@
 """Quality rules for web texts, by document and by host.
 
-A document fails on its own when it is very short or repeats itself. Hosts are then
-judged by the share of their documents that fail. The share of a small host says
+A document fails on its own when it is very short, repeats words or lines, is full of
+symbols, or has words of unusual length. Hosts are then judged by the share of their
+documents that fail. The share of a small host says
 little, so it is drawn towards the other hosts' shares: a beta prior with their mean
 and spread is added to its counts. Documents of a failing host are rejected too.
 """
@@ -24,8 +25,8 @@ def _without(text: Column, characters: str) -> Column:
 def document_measures(docs: DataFrame, *keep: str) -> DataFrame:
     """Measures of whole texts (null: no words), next to the columns ``keep``.
 
-    n_words; word_chars (characters in words); n_symbols; n_dup_lines (lines with a
-    word that equal an earlier line); n_repeat_words (words inside runs of ``RUN``
+    n_words; word_chars (characters in words); n_symbols; n_lines (lines with a word);
+    n_dup_lines (those that equal an earlier line); n_repeat_words (words inside runs of ``RUN``
     words that occur twice or more in the text, the first occurrence included).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -55,6 +56,7 @@ def document_measures(docs: DataFrame, *keep: str) -> DataFrame:
         F.size("w").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
+        F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.expr(covered), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
@@ -82,17 +84,32 @@ def host_verdicts(judged: DataFrame, most: float = 0.5) -> DataFrame:
     return hosts.join(F.broadcast(moments), F.lit(True)).select("host", rate.alias("fail_rate"), (rate > most).alias("host_failed"))
 
 
+def rule_failed() -> Column:
+    """Whether measures break a rule on symbols, repeated lines or word length; false for texts without words.
+
+    Over one symbol per ten words; over 30 percent of the lines repeat earlier ones, at
+    least two of them, since one in a text of three lines says little; words of under 3
+    or over 10 characters on average.
+    """
+    symbols = 10 * F.col("n_symbols") > F.col("n_words")
+    lines = (F.col("n_dup_lines") > 1) & (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))
+    length = (F.col("word_chars") < 3 * F.col("n_words")) | (F.col("word_chars") > 10 * F.col("n_words"))
+    return (F.col("n_words") > 0) & (symbols | lines | length)
+
+
 def judge_quality(docs: DataFrame, host: str = "source", least_words: int = 10, most_repeated: int = 20) -> DataFrame:
     """Measures and verdict for every row of ``docs`` (doc_id, text and the column ``host``).
 
     base_failed: fewer than ``least_words`` words, or over ``most_repeated`` percent of
-    them in repeated runs. kept: neither the document nor its host fails; a document
-    without host is judged alone. Other columns are ignored; repeated rows count each.
+    them in repeated runs. A document fails by that or by ``rule_failed``; fail_rate is
+    its host's. kept: neither the document nor its host fails; a document without host
+    is judged alone. Other columns are ignored; repeated rows count each.
     """
     rows = document_measures(docs.select("doc_id", "text", F.col(f"`{host}`").alias("host")), "doc_id", "host")
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    rows = cut(rows.withColumn("base_failed", failed))
-    verdicts = host_verdicts(rows.select("host", F.col("base_failed").alias("failed")))
-    kept = ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))
+    base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    rows = rows.withColumn("base_failed", base).withColumn("failed", F.col("base_failed") | rule_failed())
+    rows = cut(rows.drop("n_lines"))
+    verdicts = host_verdicts(rows.select("host", "failed"))
+    kept = ~F.col("failed") & ~F.coalesce("host_failed", F.lit(False))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return rows.join(verdicts, "host", "left").select("doc_id", *measures, "base_failed", kept.alias("kept"), "fail_rate")

@@ -89,6 +89,23 @@ def test_failing_hosts_take_their_documents_along(spark, odd_docs, no_docs):
     assert quality_rules.judge_quality(no_docs).count() == 0
 
 
+def test_symbols_lines_and_word_length_decide(spark):
+    good = "this page says something new about one of the many birds of the marsh"
+    bad = {
+        1: "| home | news | sport | weather | travel | money | music | books | games | shop |",
+        2: "All birds\nAll birds\nof the marsh\nof the marsh\nsing songs at dawn\nand sleep when it is dark and cold outside again",
+        3: "a b c d e f g h i j k l m n o p",
+        4: " ".join(f"unbrokenrunofletters{c}" for c in "abcdefghijkl"),
+    }
+    rows = [(i, text, None) for i, text in bad.items()] + [(5, f"{good}\nBirds\nBirds", None)]
+    rows += [(100 + i, bad[1] if i % 5 else good, "bad.example") for i in range(200)]
+    rows += [(1000 + i, good, f"host{i % 9}.example") for i in range(900)]
+    found = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {i for i, r in found.items() if not r.kept} == {*bad, *range(100, 300)}
+    assert found[100].fail_rate > 0.5 > found[1000].fail_rate
+
+
 def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     rng = random.Random(6)
     vocabulary = ["".join(rng.choices("abcdefghijklmno", k=rng.randrange(2, 8))) for _ in range(800)]
