@@ -21,7 +21,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-SILENT = frozenset("script style title noscript template svg math iframe object select option button textarea label".split())
+SILENT = frozenset("script style title noscript template svg math iframe object select datalist option button textarea label".split())
+# Silent elements that end with the block around them if their own end tag is missing.
+LOOSE = frozenset(["option", "label"])
 HOLDERS = frozenset("article aside body div footer form header main menu nav section ul ol table dialog details figure".split())
 MAIN = frozenset("article main".split())
 SIDE = frozenset("aside footer form header menu nav dialog".split())
@@ -43,7 +45,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple] = []
         self._parts: list[str] = []
         self._linked = 0
-        self._links = self._silent = 0
+        self._links = 0
+        self._silent: list[str] = []
         self._heading = self._labelled = False
         self._open: list[tuple[str, bool, bool]] = []
 
@@ -55,8 +58,12 @@ class _Blocks(HTMLParser):
         self._parts, self._linked, self._heading, self._labelled = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._silent and tag in BLOCKS:
+            self._silent.append(tag)
         if tag in SILENT:
-            self._silent += 1
+            if tag == "option" and self._silent[-1:] == ["option"]:
+                self._silent.pop()
+            self._silent.append(tag)
         elif tag == "a":
             self._links += 1
         elif tag == "br":
@@ -68,8 +75,11 @@ class _Blocks(HTMLParser):
             self._labelled = any(name == "data-main" for name, _ in attrs)
             if tag in HOLDERS:
                 _, main, side = self._open[-1] if self._open else ("", False, False)
-                names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().replace("_", "-").replace("-", " ").split()}
-                if tag in MAIN and not names & SIDE_NAMES:
+                # What a site writes on the body tells of the whole page, such as that it has a sidebar.
+                names = set() if tag == "body" else {w for k, v in attrs if v and k in ("class", "id", "role") for w in v.lower().replace("_", "-").replace("-", " ").split()}
+                if tag == "main":
+                    main, side = True, False
+                elif tag in MAIN and not names & SIDE_NAMES:
                     # An article inside a list of comments is a comment.
                     main, side = True, side
                 elif names & SIDE_NAMES or (tag in SIDE and not (tag == "header" and main)):
@@ -78,10 +88,18 @@ class _Blocks(HTMLParser):
                     main = True
                 self._open.append((tag, main, side))
 
+    def _end_silent(self, tag: str) -> None:
+        """End ``tag`` in the silent part of the page, with all that is still open inside it."""
+        if tag in self._silent:
+            while self._silent.pop() != tag:
+                pass
+        elif tag in BLOCKS and not any(t in SILENT - LOOSE for t in self._silent):
+            self._silent.clear()
+
     def handle_endtag(self, tag: str) -> None:
-        if tag in SILENT:
-            self._silent = max(0, self._silent - 1)
-        elif tag == "a":
+        if self._silent:
+            self._end_silent(tag)
+        if tag == "a":
             self._links = max(0, self._links - 1)
         elif tag in BLOCKS:
             self._end_block()

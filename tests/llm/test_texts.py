@@ -133,3 +133,22 @@ def test_main_text_of_pages(spark):
     rows = [(1, "u", page), (2, None, plain), (3, "u", None), (4, "u", ""), (4, "u", "<nav>Home</nav>")]
     found = web_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in found] == ["Bees & hives\nThey hum.\nAll day", " ".join(re.sub("<div.*|<.?p>", "", plain).split()), "", "", ""]
+
+
+def test_main_text_survives_open_elements_and_page_classes():
+    # Made-up pages: elements whose end tags are left out, and classes that describe the whole page.
+    tree = web_text.block_tree()
+    story = "Snow fell on the hills for three days and the road was closed until noon."
+    article = f"<article><h1>Snow</h1><p>{story}</p></article>"
+    starts = (
+        "<select><option>A<option>B</select>",
+        "<form><select><optgroup label=x><option>A<optgroup label=y><option>B</select></form>",
+        "<input list=x><datalist id=x><option value=A><option value=B></datalist>",
+        "<div><label>Name</div>",
+    )
+    for start in starts:
+        assert web_text.main_text(f"<body>{start}{article}</body>", tree) == f"Snow\n{story}"
+    for name in ("has-sidebar", "search", "single header-fixed", "post"):
+        page = f"<body class='{name}'><nav>Home</nav>{article}<footer>Imprint</footer></body>"
+        assert web_text.main_text(page, tree) == f"Snow\n{story}"
+        assert web_text.main_text(f"<body><main class='{name}'>{article}</main><footer>Imprint</footer></body>", tree) == f"Snow\n{story}"
