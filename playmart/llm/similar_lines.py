@@ -21,7 +21,6 @@ from playmart.llm.common import WordHasher, cut, mixed, text_chunks
 # Rarity is looked up in a table of fixed size; words that share a slot share a count.
 # Any order common to all lines gives the same result, a good one gives short lists.
 SLOTS = 1 << 20
-LEAST_WORDS = 5
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +44,7 @@ def word_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _line_sets(counts, percent: int, with_words: bool):
-    """Rows of lines with ``LEAST_WORDS`` different words: position, set hash, and what the join needs."""
+    """Rows of lines with a word: position, set hash, and what the join needs."""
 
     def line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, known = WordHasher(), counts.value
@@ -63,17 +62,16 @@ def _line_sets(counts, percent: int, with_words: bool):
                 line, count, words = line[new], count[new], words[new]
                 sizes = np.bincount(line, minlength=len(lines) - 1)
                 starts = np.concatenate([[0], np.cumsum(sizes)])
-                full = np.flatnonzero(sizes >= LEAST_WORDS)
+                full = np.flatnonzero(sizes)
                 if not len(full):
                     continue
                 doc = np.searchsorted(offsets, lines[full], side="right") - 1
                 number = full - np.searchsorted(lines, offsets[doc])
-                some = np.flatnonzero(sizes)
                 columns = {"doc_id": batch.column("doc_id").take(pa.array(first + doc)), "line": pa.array(number, pa.int32())}
                 for name, salt in (("set_a", 1), ("set_b", 2)):
                     with np.errstate(over="ignore"):
                         sums = np.zeros(len(sizes), dtype=np.uint64)
-                        sums[some] = np.add.reduceat(mixed(words + np.uint64(salt)), starts[:-1][some])
+                        sums[full] = np.add.reduceat(mixed(words + np.uint64(salt)), starts[:-1][full])
                     columns[name] = pa.array(sums[full].view(np.int64))
                 if with_words:
                     n = sizes[full]
@@ -100,8 +98,8 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to remove: doc_id and the sorted line numbers (from 0).
 
     A line goes if an earlier one, by doc_id and line number, has a word set whose
-    overlap is at least ``percent`` of the union. Lines with fewer than
-    ``LEAST_WORDS`` different words stay. Case of A-Z is ignored.
+    overlap is at least ``percent`` of the union. Lines without words stay. Case of
+    A-Z is ignored.
     """
     counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
     at = "doc_id long, line int, set_a long, set_b long"

@@ -61,13 +61,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
 
 def test_repeated_lines_match_brute_force(spark):
     lines = varied_texts(600, 40, seed=8)
+    lines[2::9] = [("Share", "share this", "All rights reserved.", "read more here")[i % 4] for i in range(len(lines[2::9]))]
+    lines[5::90] = [""] * len(lines[5::90])
     docs = ["\n".join(lines[i : i + 4]) for i in range(0, 600, 4)]
     seen: list[frozenset] = []
     gone = set()
     for i, text in enumerate(docs):
         for j, line in enumerate(text.split("\n")):
             words = frozenset(line.lower().split())
-            if len(words) >= similar_lines.LEAST_WORDS:
+            if words:
                 if any(100 * len(words & s) >= 90 * len(words | s) for s in seen):
                     gone.add((i, j))
                 seen.append(words)
@@ -83,10 +85,10 @@ def test_repeated_lines_match_brute_force(spark):
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     before = {r.doc_id: r for r in odd_docs.collect()}
     rows = similar_lines.without_repeated_lines(odd_docs).collect()
-    assert len(rows) == 11 and {r.doc_id for r in rows if r.removed_lines} == {2}
+    assert len(rows) == 11 and {r.doc_id for r in rows if r.removed_lines} == {2, 8}
     for r in rows:
         assert r.lang == before[r.doc_id].lang and r.kept == before[r.doc_id].kept
         if not r.removed_lines:
             assert r.text == before[r.doc_id].text
-    assert next(r.text for r in rows if r.doc_id == 2) == ""
+    assert {r.text for r in rows if r.doc_id in (2, 8)} == {""}
     assert similar_lines.without_repeated_lines(no_docs).count() == 0
