@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from playmart.operators import extract
 from playmart.operators.history import DIMENSIONS, MERGE_RULES
 from playmart.operators.matching import fact_songplays
-from playmart.schemas import DIM_TIME, EVENT_FIELDS, LOGGED_EVENT
+from playmart.schemas import DIM_TIME, LOGGED_EVENT
 from playmart.session import work_root
 from playmart.sources import catalogue, files
-from playmart.sources.events import filter_plays
+from playmart.sources.events import window_plays
 from playmart.sources.lake import materialize
 
 SILVER_TABLES = ["dim_time", "dim_songs", "dim_artists", "dim_user", "dim_log_data"]
@@ -152,72 +152,37 @@ class SilverLoads:
             self._parsed = self.store.parsed_deliveries(self.sources.song_files)
         return self._parsed
 
-    def _records_by_run(self, runs: list[LoadRun]) -> DataFrame:
-        """Accepted song records of the catalogue as of each run's run_ts, with run_id.
-
-        Each delivered file is tagged with the runs that see it (delivered
-        no later than their run_ts); then per run and path the newest file
-        counts. The schedule is a handful of literals, not a join.
-        """
-        visible = F.filter(
-            F.array(*[F.struct(F.lit(r.run_id).cast("bigint").alias("run_id"),
-                               F.lit(r.run_ts).cast("timestamp").alias("run_ts")) for r in runs]),
-            lambda r: r["run_ts"] >= F.col("delivered_at"),
-        )
-        tagged = self.parsed_catalogue().select("*", F.explode(visible).alias("_run")).select(
-            F.col("_run.run_id").alias("run_id"), "*"
-        ).drop("_run")
-        latest = catalogue.latest_per_path(tagged, by=["run_id"])
-        return latest.where("accepted").select("run_id", "path", "delivered_at", *catalogue.RECORD_FIELDS)
-
-    def _plays_by_run(self) -> DataFrame:
-        """Plays tagged with every run whose window holds their daily file.
-
-        The runs' windows are expanded to (run_id, run_ts, log_date) rows and joined
-        on log_date: the log is scanned once for all runs.
-        """
-        days = self.sources.load_runs.select(
-            F.col("run_id").cast("bigint").alias("run_id"),
-            F.col("run_ts").cast("timestamp").alias("run_ts"),
-            F.explode(F.sequence("log_from", "log_to")).alias("log_date"),
-        )
-        dated = filter_plays(self.sources.listen_events).select("log_date", *EVENT_FIELDS)
-        return dated.join(days, "log_date").drop("log_date")
-
-    def _stage_all(self, table: str, runs: list[LoadRun]) -> DataFrame:
-        by = ["run_id"]
+    def _new_batch(self, table: str, run: LoadRun) -> DataFrame:
+        """The rows ``table`` loads in ``run``, from the inputs as they are now."""
         if table in ("dim_songs", "dim_artists"):
-            records = self._records_by_run(runs)
-            if table == "dim_songs":
-                return extract.songs_batch(records, by=by)
-            return extract.artists_batch(records, by=by)
-        plays = self._plays_by_run()
+            # Per path, the newest file delivered no later than the run.
+            seen = self.parsed_catalogue().where(F.col("delivered_at") <= F.lit(run.run_ts).cast("timestamp"))
+            records = catalogue.latest_per_path(seen).where("accepted")
+            return extract.songs_batch(records) if table == "dim_songs" else extract.artists_batch(records)
+        plays = window_plays(self.sources.listen_events, run.log_from, run.log_to)
         if table == "dim_time":
-            return extract.time_batch(plays, F.col("run_ts"), by=by)
+            return extract.time_batch(plays, run.run_ts)
         if table == "dim_user":
-            return extract.users_batch(plays, by=by)
+            return extract.users_batch(plays)
         if table == "dim_log_data":
-            return extract.log_batch(plays, by=by)
+            return extract.log_batch(plays)
         raise ValueError(f"unknown silver table {table!r}")
 
-    def staged_batches(self, table: str) -> DataFrame:
-        """The staged batch of ``table`` for every scheduled run, with its run_id.
-
-        Batches depend on the inputs and the schedule only, never on silver
-        state, so all runs are staged in one pass and kept partitioned by
-        run_id, as the load's quality-check table.
-        """
-        runs = load_schedule(self.sources.load_runs)
-        slot = runs[-1].run_id if runs else 0
-        stage = self.store.load(f"stage_{table}", slot)
-        if stage is None:
-            stage = self.store.save(f"stage_{table}", slot, self._stage_all(table, runs), ["run_id"])
-        return stage
+    def _stage(self, table: str, run: LoadRun) -> DataFrame:
+        """The batch of ``run``, kept under its id from the time the run is applied, as the load's quality-check table."""
+        stage = self.store.load(f"stage_{table}", run.run_id)
+        return self.store.save(f"stage_{table}", run.run_id, self._new_batch(table, run)) if stage is None else stage
 
     def batch(self, table: str, run: LoadRun) -> DataFrame:
-        """The staged rows ``table`` loads in ``run``."""
-        stage = self.staged_batches(table)
-        return stage.where(F.col("run_id") == run.run_id).drop("run_id")
+        """The rows ``table`` loaded in ``run``, or would load now; nothing is written."""
+        stage = self.store.load(f"stage_{table}", run.run_id)
+        return self._new_batch(table, run) if stage is None else stage
+
+    def staged_batches(self, table: str, run_id: int | None = None) -> DataFrame:
+        """The staged rows of ``table`` for every run up to ``run_id`` (default: the last), with their run_id."""
+        runs = load_schedule(self.sources.load_runs, run_id)
+        stages = [self._stage(table, r).withColumn("run_id", F.lit(r.run_id).cast("bigint")) for r in runs]
+        return reduce(DataFrame.unionByName, stages)
 
     # ------------------------------------------------------------ advancing
 
@@ -227,7 +192,7 @@ class SilverLoads:
         if not runs:
             return self._empty(table)
         if table == "dim_time":
-            return self.batch(table, runs[-1]).select(*DIM_TIME.fieldNames())
+            return self._stage(table, runs[-1]).select(*DIM_TIME.fieldNames())
         state, start = None, 0
         for i in range(len(runs) - 1, -1, -1):
             state = self.store.load(table, runs[i].run_id)
@@ -249,7 +214,7 @@ class SilverLoads:
     def apply(self, table: str, state: DataFrame, run: LoadRun) -> DataFrame:
         """Merge ``run``'s staged batch into ``state`` and commit the snapshot."""
         merge = MERGE_RULES[self.rule]
-        return self.store.save(table, run.run_id, merge(state, self.batch(table, run), DIMENSIONS[table], run.run_ts))
+        return self.store.save(table, run.run_id, merge(state, self._stage(table, run), DIMENSIONS[table], run.run_ts))
 
     def _empty(self, table: str) -> DataFrame:
         if table == "dim_time":
@@ -270,7 +235,7 @@ class SilverLoads:
         loaded = self.through_all(["dim_log_data", "dim_songs", "dim_time"], last)
         songs, log = loaded["dim_songs"], loaded["dim_log_data"]
         if cumulative:
-            times = self.staged_batches("dim_time").where(F.col("run_id") <= last).select("ts")
+            times = self.staged_batches("dim_time", last).select("ts")
         else:
             times = self.through("dim_time", last)
         if current_only:
@@ -280,8 +245,12 @@ class SilverLoads:
 
 
 def silver_loads(spark: SparkSession, sources: Sources, data_dir: str, rule: str = "reference") -> SilverLoads:
-    """Silver loads for the tables in ``data_dir``, resumed by every job and application that names them."""
-    return SilverLoads(spark, sources, stable_folder(spark, f"silver-{rule}", data_dir), rule)
+    """Silver loads for the tables in ``data_dir``, resumed by every job and application that names them.
+
+    The state belongs to the input files as they are: new or replaced files start a new one.
+    """
+    tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("song_files", "listen_events", "load_runs")]
+    return SilverLoads(spark, sources, stable_folder(spark, f"silver-{rule}", data_dir, files.version(spark, tables)), rule)
 
 
 def load_report(loads: SilverLoads, run_id: int | None = None) -> DataFrame:
@@ -299,7 +268,7 @@ def load_report(loads: SilverLoads, run_id: int | None = None) -> DataFrame:
     parts = []
     loads.through_all(SILVER_TABLES, last)
     for table in SILVER_TABLES:
-        staged = loads.staged_batches(table).where(F.col("run_id") <= last)
+        staged = loads.staged_batches(table, last)
         staged_counts = staged.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("staged_rows"),
             F.sum(F.col("is_quarantined").cast("long")).alias("quarantined_rows"),

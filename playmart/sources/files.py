@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMA_FILE = "_schema.json"
@@ -35,6 +36,15 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def version(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file in ``paths`` is added, removed or replaced, by names, sizes and times."""
+    # The files are listed, not read: their content is not selected.
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    marks = F.xxhash64("path", "length", "modificationTime")
+    row = listed.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(marks), F.sum(marks.cast("decimal(20,0)"))).first()
+    return " ".join(map(str, row))
+
+
 def save_schema(spark: SparkSession, folder: str, schema: StructType) -> None:
     """Keep the schema next to a dataset's files: a partitioned write without rows leaves no file to read it from."""
     fs, path = _fs_path(spark, f"{folder.rstrip('/')}/{SCHEMA_FILE}")

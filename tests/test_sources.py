@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from playmart.functions.quality import audit_stamp
 from playmart.plans import pipeline
 from playmart.schemas import EVENT_FIELDS
@@ -121,3 +123,21 @@ def test_partial_snapshot_of_a_stopped_run_is_ignored(spark, tmp_path, sf001):
     resumed = loads.through("dim_user", runs[2].run_id)
     fresh = SilverLoads(spark, read_sources(spark, sf001), str(tmp_path / "fresh")).through("dim_user", runs[2].run_id)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
+
+
+def test_files_that_land_between_runs_are_loaded(spark, tmp_path, sf001):
+    from playmart.plans.warehouse import SilverLoads, load_schedule, read_sources, silver_loads
+    whole = read_sources(spark, sf001)
+    runs = load_schedule(whole.load_runs)[:2]
+    early = F.col("log_date") <= F.lit(runs[0].log_to)
+    landing = str(tmp_path / "landing")
+    for name in ("load_runs", "song_files"):
+        getattr(whole, name).write.parquet(f"{landing}/{name}.parquet")
+    whole.listen_events.where(early).write.parquet(f"{landing}/listen_events.parquet")
+    roots = [silver_loads(spark, read_sources(spark, landing), landing).store.root for _ in "ab"]
+    SilverLoads(spark, read_sources(spark, landing), str(tmp_path / "silver")).through("dim_user", runs[0].run_id)
+    whole.listen_events.where(~early).write.mode("append").parquet(f"{landing}/listen_events.parquet")
+    later = SilverLoads(spark, read_sources(spark, landing), str(tmp_path / "silver")).through("dim_user", runs[1].run_id)
+    fresh = SilverLoads(spark, whole, str(tmp_path / "fresh")).through("dim_user", runs[1].run_id)
+    assert sorted(map(str, later.collect())) == sorted(map(str, fresh.collect()))
+    assert roots[0] == roots[1] != silver_loads(spark, read_sources(spark, landing), landing).store.root
