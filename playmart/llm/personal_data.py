@@ -32,7 +32,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _TORN = re.compile(r"[0-9]{2}")
-_HINT = re.compile(r"[0-9@]+")
+_DIGITS = re.compile(r"[0-9]+")
+# An at-sign with the words it joins, which may stand apart from it.
+_ADDRESS = re.compile(r"(?<!\S)(?:[^\s@]++\s{0,2}+)?@\s{0,2}+\S*+")
 
 Span = tuple[int, int]
 
@@ -131,18 +133,20 @@ def trained_tagger(rounds: int = 300) -> Tagger:
 
 
 def window_starts(text: str) -> list[int]:
-    """Starts of overlapping windows that cover all places with four digits or an at-sign.
+    """Starts of overlapping windows that cover all places with four digits, or an at-sign and the words it joins.
 
     No kind has fewer, so nothing can be found elsewhere.
     """
+    hints = [(*m.span(), len(m[0])) for m in _DIGITS.finditer(text)]
+    if "@" in text:
+        hints = sorted(hints + [(*m.span(), 4) for m in _ADDRESS.finditer(text)])
     areas: list[list[int]] = []
-    for m in _HINT.finditer(text):
-        weight = 4 if "@" in m[0] else len(m[0])
-        if areas and m.start() - areas[-1][1] <= MARGIN:
-            areas[-1][1] = m.end()
+    for first, last, weight in hints:
+        if areas and first - areas[-1][1] <= MARGIN:
+            areas[-1][1] = max(areas[-1][1], last)
             areas[-1][2] += weight
         else:
-            areas.append([m.start(), m.end(), weight])
+            areas.append([first, last, weight])
     starts = []
     for first, last, weight in areas:
         if weight >= 4:
@@ -164,6 +168,15 @@ def _sound(kind: int, found: str) -> bool:
     return 8 <= len(digits) <= 15 and len(re.findall("[0-9]+", found)) > 2 and not re.search(r"[^0-9+(). \-]", found)
 
 
+def _whole_address(text: str, start: int, end: int, floor: int) -> Span:
+    """A tagged address with the rest of the words that it cuts; the tagger may miss the far end of a long name."""
+    while start > floor and (text[start - 1] in _LOCAL or text[start - 1].isalnum()):
+        start -= 1
+    while end < len(text) and (text[end] == "-" or text[end].isalnum()):
+        end += 1
+    return start, end
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[list[Span]]]:
     """Spans that the tagger finds in each text, by kind, reconciled over its windows."""
     places = [(i, s) for i, t in enumerate(texts) for s in window_starts(t)]
@@ -192,8 +205,11 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[list[Span]]]:
     for i, (tag, _) in best.items():
         edges = np.flatnonzero(np.diff(tag, prepend=0, append=0))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            piece = texts[i][a:b]
             kind = int(tag[a])
+            if kind == 1:
+                b = min(b, len(texts[i]))
+                a, b = _whole_address(texts[i], a, b, found[i][0][-1][1] if found[i][0] else 0)
+            piece = texts[i][a:b]
             # A span that ends inside a run of digits is part of a longer number.
             torn = any(_TORN.fullmatch(texts[i], max(0, edge - 1), edge + 1) for edge in (a, b))
             if kind and not torn and _sound(kind, piece):

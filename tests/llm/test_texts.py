@@ -118,6 +118,20 @@ def test_tagger_adds_irregular_forms(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_spaced_addresses_are_found_from_their_first_letter():
+    # Made-up addresses, with names longer than the margin of a window and longer than a window.
+    names = ["jonathan.whitfield", "ana.lopez", "bartholomew_featherstone", "x" * 150, "ana12345678901234567890lopez"]
+    for name in names:
+        for address in (f"{name} @ example.org", f"{name}@ example.org", f"{name} @{name}.org"):
+            text = f"please write to the new owner {address} before the end of the month"
+            seen = {i for s in personal_data.window_starts(text) for i in range(s, s + personal_data.WINDOW)}
+            first = text.index(address)
+            assert seen >= set(range(first, first + len(address)))
+    texts = [f"please write to {name} @ example.org before noon" for name in names[:3]]
+    found = personal_data.tagged_spans(texts, personal_data.trained_tagger())
+    assert [[t[a:b] for a, b in f[0]] for t, f in zip(texts, found)] == [[f"{name} @ example.org"] for name in names[:3]]
+
+
 def test_tagger_learns_labelled_spans():
     x, y = personal_data.labelled_windows(500, seed=99)
     tags = personal_data.trained_tagger().decode(x)
