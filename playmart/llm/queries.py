@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
+    middle_filling,
     mixing,
     near_duplicates,
     packing,
@@ -14,9 +15,11 @@ from playmart.llm import (
     sharding,
     similar_lines,
     toxicity,
+    web_archives,
     web_text,
+    whitening,
 )
-from playmart.llm.common import read_table
+from playmart.llm.common import cut, read_table
 from playmart.session import new_folder
 
 
@@ -89,3 +92,34 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     ]
     digest = F.sha2(listed("patterns").cast("binary"), 256)
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to archives, read those back, and list what each capture holds or refers to."""
+    target = new_folder(spark, "archives")
+    web_archives.write_archives(read_table(spark, folder, "pages"), target)
+    records = web_archives.read_archives(spark, target).drop("payload")
+    captures = web_archives.with_originals(cut(web_archives.assemble_captures(records)))
+    page = lambda metadata: F.get(metadata, F.lit(0))["fields"]["page-id"].cast("long")
+    return captures.select(
+        page(F.col("metadata")).alias("page_id"),
+        F.coalesce("original.payload_bytes", "capture.payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_digest", "capture.payload_digest").alias("payload_digest"),
+        F.col("capture.type").alias("record_type"),
+        page(F.col("original.metadata")).alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first 16 whitened components."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with hashes of the result and of the text restored from it."""
+    made = middle_filling.fill_in_middle(read_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(middle_filling.restored_text()).alias("restored_sha256"),
+    )
