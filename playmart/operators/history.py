@@ -18,7 +18,7 @@ Two merge rules are offered:
   in the same load: afterwards the current rows of each key in the batch are
   exactly its batch rows, and loading the same batch again changes nothing.
 
-Both are plain joins. The reference rule summarises the batch per key (the
+Both are plain joins of the batch with current rows; closed rows are never read. The reference rule summarises the batch per key (the
 smallest and largest value of each tracked column) before joining, so a key
 repeated on many batch rows never multiplies rows, and rows with a NULL key,
 which can never match, skip the shuffles altogether.
@@ -44,6 +44,19 @@ class Dimension:
     name: str
     schema: StructType
     key: str
+    # The dimension grows with time and its key ends in the event's ts.
+    by_date: bool = False
+
+    def part(self) -> Column:
+        """Where a row is stored: with its date, or with the whole table; rows without a key lie apart.
+
+        Rows of one key always share a part, so a load concerns the parts of its batch only.
+        """
+        part = F.lit("all")
+        if self.by_date:
+            day = F.substring_index(self.key, "-", -1).cast("bigint") / 86_400_000
+            part = F.date_add(F.lit("1970-01-01").cast("date"), F.least(F.floor(day), F.lit(2_000_000)).cast("int")).cast("string")
+        return F.when(F.col(self.key).isNull(), "none").otherwise(part)
 
     @property
     def business(self) -> list[str]:
@@ -65,7 +78,7 @@ class Dimension:
 DIM_SONGS = Dimension("dim_songs", schemas.DIM_SONGS, "song_id")
 DIM_ARTISTS = Dimension("dim_artists", schemas.DIM_ARTISTS, "artist_id")
 DIM_USER = Dimension("dim_user", schemas.DIM_USER, "userId")
-DIM_LOG_DATA = Dimension("dim_log_data", schemas.DIM_LOG_DATA, "event_key")
+DIM_LOG_DATA = Dimension("dim_log_data", schemas.DIM_LOG_DATA, "event_key", by_date=True)
 DIMENSIONS = {d.name: d for d in (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA)}
 
 
@@ -92,6 +105,21 @@ def _inserted(batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFram
     )
 
 
+def _closed(marked: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
+    """Current rows, closed where ``_closes`` says so."""
+    return marked.select(
+        *[c for c in dim.columns if c not in ("modified_date", "is_current")],
+        F.when(F.col("_closes"), _stamp(run_ts)).otherwise(F.col("modified_date")).alias("modified_date"),
+        (~F.col("_closes")).alias("is_current"),
+    ).select(*dim.columns)
+
+
+def _merged(change, state: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
+    state = state.select(*dim.columns)
+    changed = change(state.where("is_current"), batch, dim, run_ts)
+    return state.where("not is_current").unionByName(changed)
+
+
 # ---------------------------------------------------------------- reference rule
 
 
@@ -130,21 +158,17 @@ def _reference_inserts(current: DataFrame, batch: DataFrame, dim: Dimension) ->
     return matched.unionByName(batch.where(F.col(dim.key).isNull()))
 
 
-def merge_reference(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
-    """Apply one load with the reference rule; returns every row of the new state."""
-    stamp = _stamp(run_ts)
-    state = state.select(*dim.columns)
-    current = state.where(F.col("is_current"))
-    history = state.where(~F.col("is_current"))
+def change_reference(current: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
+    """What one load makes of the current rows by the reference rule: closed, kept and inserted ones."""
     marked = _reference_marked(current, batch, dim)
-    updated = marked.select(
-        *[c for c in dim.columns if c not in ("modified_date", "is_current")],
-        F.when(F.col("_closes"), stamp).otherwise(F.col("modified_date")).alias("modified_date"),
-        (~F.col("_closes")).alias("is_current"),
-    ).select(*dim.columns)
     untouched = current.where(F.col(dim.key).isNull())
     inserted = _inserted(_reference_inserts(current, batch, dim), dim, run_ts)
-    return history.unionByName(untouched).unionByName(updated).unionByName(inserted)
+    return untouched.unionByName(_closed(marked, dim, run_ts)).unionByName(inserted)
+
+
+def merge_reference(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
+    """Apply one load with the reference rule; returns every row of the new state."""
+    return _merged(change_reference, state, batch, dim, run_ts)
 
 
 # -------------------------------------------------------------- replay-safe rule
@@ -172,23 +196,18 @@ def _replay_safe_inserts(current: DataFrame, batch: DataFrame, dim: Dimension) -
     return batch.join(cur, cond, "left_anti")
 
 
+def change_replay_safe(current: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
+    """What one load makes of the current rows by the replay-safe rule: closed, kept and inserted ones."""
+    marked = _replay_safe_marked(current, batch, dim)
+    return _closed(marked, dim, run_ts).unionByName(_inserted(_replay_safe_inserts(current, batch, dim), dim, run_ts))
+
+
 def merge_replay_safe(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
     """Apply one load with the replay-safe rule; returns every row of the new state."""
-    stamp = _stamp(run_ts)
-    state = state.select(*dim.columns)
-    current = state.where(F.col("is_current"))
-    history = state.where(~F.col("is_current"))
-    marked = _replay_safe_marked(current, batch, dim)
-    updated = marked.select(
-        *[c for c in dim.columns if c not in ("modified_date", "is_current")],
-        F.when(F.col("_closes"), stamp).otherwise(F.col("modified_date")).alias("modified_date"),
-        (~F.col("_closes")).alias("is_current"),
-    ).select(*dim.columns)
-    inserted = _inserted(_replay_safe_inserts(current, batch, dim), dim, run_ts)
-    return history.unionByName(updated).unionByName(inserted)
+    return _merged(change_replay_safe, state, batch, dim, run_ts)
 
 
-MERGE_RULES = {"reference": merge_reference, "replay_safe": merge_replay_safe}
+CHANGE_RULES = {"reference": change_reference, "replay_safe": change_replay_safe}
 
 
 # ------------------------------------------------------------------ inspection

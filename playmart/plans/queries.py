@@ -10,6 +10,8 @@ application, so a later job resumes from the runs an earlier one loaded.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,11 @@ from playmart.operators.history import DIM_ARTISTS, DIM_LOG_DATA, DIM_SONGS, DIM
 from playmart.operators.matching import songplays_wide
 from playmart.plans import pipeline
 from playmart.plans.warehouse import (
+    Warehouse,
     load_report,
     load_schedule,
     read_sources,
-    silver_loads,
+    warehouse_of,
 )
 from playmart.schemas import LOG_COLUMNS, SONG_COLUMNS, TIME_TABLE
 from playmart.session import new_folder, prepare
@@ -37,7 +40,7 @@ def _sources(spark: SparkSession, data_dir: str):
 
 
 def _loads(spark: SparkSession, data_dir: str, rule: str = "reference"):
-    return silver_loads(spark, _sources(spark, data_dir), data_dir, rule)
+    return warehouse_of(spark, _sources(spark, data_dir), data_dir, rule)
 
 
 # ------------------------------------------------------------------ catalogue
@@ -226,55 +229,56 @@ def register_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension reloaded by the last run."""
-    return _loads(spark, data_dir).through("dim_time")
+    return _loads(spark, data_dir).named("dim_time")
 
 
 def load_dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir).through("dim_songs")
+    return _loads(spark, data_dir).named("dim_songs")
 
 
 def load_dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir).through("dim_artists")
+    return _loads(spark, data_dir).named("dim_artists")
 
 
 def load_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir).through("dim_user")
+    return _loads(spark, data_dir).named("dim_user")
 
 
 def load_dim_log_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir).through("dim_log_data")
+    return _loads(spark, data_dir).named("dim_log_data")
 
 
 def dim_songs_replay_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir, "replay_safe").through("dim_songs")
+    return _loads(spark, data_dir, "replay_safe").named("dim_songs")
 
 
 def dim_artists_replay_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir, "replay_safe").through("dim_artists")
+    return _loads(spark, data_dir, "replay_safe").named("dim_artists")
 
 
 def dim_user_replay_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir, "replay_safe").through("dim_user")
+    return _loads(spark, data_dir, "replay_safe").named("dim_user")
 
 
 def dim_log_data_replay_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loads(spark, data_dir, "replay_safe").through("dim_log_data")
+    return _loads(spark, data_dir, "replay_safe").named("dim_log_data")
 
 
 def quarantined_plays(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Staged plays of a run (default: the last) that the load flags, with the rules broken."""
     sources = _sources(spark, data_dir)
-    run = load_schedule(sources.load_runs, run_id)[-1]
-    return reports.quarantined_plays(window_plays(sources.listen_events, run.log_from, run.log_to))
+    runs = load_schedule(sources.load_runs, run_id)
+    plays = window_plays(sources.listen_events, runs[-1].log_from, runs[-1].log_to) if runs else window_plays(sources.listen_events).where("false")
+    return reports.quarantined_plays(plays)
 
 
 def merge_preview_user(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Rows the next user merge would close and insert, without writing."""
     loads = _loads(spark, data_dir)
-    runs = load_schedule(loads.sources.load_runs, run_id)
-    run = runs[-1]
+    runs = loads.schedule(run_id)
     state = loads.through("dim_user", runs[-2].run_id) if len(runs) > 1 else DIM_USER.empty(spark)
-    return history.preview_merge(state, loads.batch("dim_user", run), DIM_USER, "reference")
+    batch = loads.batch("dim_user", runs[-1]) if runs else DIM_USER.empty(spark)
+    return history.preview_merge(state, batch, DIM_USER, "reference")
 
 
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,18 +293,19 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def _as_of(loads: Warehouse, table: str, at: dt.datetime | None) -> DataFrame:
+    runs, rows = loads.schedule(), loads.through(table)
+    return history.as_of(rows, at or runs[-1].run_ts) if runs else rows
+
+
 def dim_user_as_of(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """User versions current at ``at`` (default: the last run's load time)."""
-    loads = _loads(spark, data_dir)
-    moment = at or load_schedule(loads.sources.load_runs)[-1].run_ts
-    return history.as_of(loads.through("dim_user"), moment)
+    return _as_of(_loads(spark, data_dir), "dim_user", at)
 
 
 def dim_songs_as_of(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Song versions current at ``at`` (default: the last run's load time)."""
-    loads = _loads(spark, data_dir)
-    moment = at or load_schedule(loads.sources.load_runs)[-1].run_ts
-    return history.as_of(loads.through("dim_songs"), moment)
+    return _as_of(_loads(spark, data_dir), "dim_songs", at)
 
 
 def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,21 +313,92 @@ def run_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(_loads(spark, data_dir))
 
 
+def load_dim_songs_at_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song dimension as it stood after every load run, with the run's id."""
+    loads = _loads(spark, data_dir)
+    result = DIM_SONGS.empty(spark).withColumn("run_id", F.lit(0).cast("long")).select("run_id", *DIM_SONGS.columns)
+    for run in loads.schedule():
+        state = loads.through("dim_songs", run.run_id)
+        result = result.unionByName(state.withColumn("run_id", F.lit(run.run_id).cast("long")))
+    return result
+
+
+def _table_counts(table: str, rows: DataFrame, *names: str) -> DataFrame:
+    """One row for ``table``: row_count, and per flag in ``names`` the rows where it is true (null without that column)."""
+    counts = []
+    for name, flag in (("current_rows", "is_current"), ("quarantined_rows", "is_quarantined")):
+        if name in names:
+            held = F.coalesce(F.sum(F.col(flag).cast("long")), F.lit(0)) if flag in rows.columns else F.lit(None).cast("long")
+            counts.append(held.alias(name))
+    counted = rows.agg(F.count(F.lit(1)).alias("row_count"), *counts)
+    return counted.select(F.lit(table).alias("table_name"), F.lit(",".join(rows.columns)).alias("column_names"), "row_count", *names)
+
+
+def resume_warehouse(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
+    """Bring the stored warehouse up to ``run_id`` by the runs it lacks, and describe its named tables.
+
+    The warehouse lies in the working folder, so a later session with the same
+    ``spark.checkpoint.dir`` goes on where an earlier one ended.
+    """
+    tables = _loads(spark, data_dir).resume(run_id)
+    return reduce(DataFrame.unionByName, [_table_counts(t, rows, "current_rows", "quarantined_rows") for t, rows in tables.items()])
+
+
+def backfill_run(spark: SparkSession, data_dir: str, skipped: int = 4, run_id: int | None = None) -> DataFrame:
+    """Apply a load run that was skipped at first, with those after it, and count what changes per table."""
+    sources, root = _sources(spark, data_dir), new_folder(spark, "warehouse")
+    without = replace(sources, load_runs=sources.load_runs.where(F.col("run_id") != skipped))
+    before = Warehouse(spark, without, root).resume_versions(run_id)
+    after = Warehouse(spark, sources, root).resume_versions(run_id)
+    count = lambda rows, name: rows.agg(F.count(F.lit(1)).alias(name))
+    parts = []
+    for table, old in before.items():
+        new = after[table]
+        row = count(old, "rows_before").crossJoin(count(new, "rows_after"))
+        row = row.crossJoin(count(old.exceptAll(new), "rows_removed")).crossJoin(count(new.exceptAll(old), "rows_added"))
+        parts.append(row.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def expire_versions(spark: SparkSession, data_dir: str, keep: int = 3, run_id: int | None = None) -> DataFrame:
+    """Run all layers, keep each table readable after the last ``keep`` runs only, and count those versions."""
+    chain = pipeline.Pipeline(spark, _sources(spark, data_dir), new_folder(spark, "warehouse"))
+    chain.run_through(run_id)
+    readable, _ = chain.expire(keep, run_id)
+    parts = [
+        _table_counts(table, rows, "current_rows").select("table_name", F.lit(run).cast("long").alias("run_id"), "row_count", "current_rows")
+        for (table, run), rows in readable.items()
+    ]
+    none = spark.createDataFrame([], "table_name string, run_id long, row_count long, current_rows long")
+    return reduce(DataFrame.unionByName, parts, none)
+
+
+def erase_user(spark: SparkSession, data_dir: str, user_id: str = "100", run_id: int | None = None) -> DataFrame:
+    """Run all layers, then remove one user from every stored table, old versions included; rows removed and left."""
+    chain = pipeline.Pipeline(spark, _sources(spark, data_dir), new_folder(spark, "warehouse"))
+    chain.run_through(run_id)
+    return chain.erase_user(user_id)[0]
+
+
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the four dimensions after a stopped run and after its restart,
     under both merge rules.
 
     The restart is the first run with attempt above 1; the stop is the run
-    before it. Each variant resumes from its committed state after the stop.
+    before it. Without a restart there are no rows. Each variant resumes from its committed state after the stop.
     """
     sources = _sources(spark, data_dir)
     runs = load_schedule(sources.load_runs)
-    restart = next(i for i, r in enumerate(runs) if r.attempt > 1)
+    result = spark.createDataFrame(
+        [], "variant string, table_name string, rows_after_stop long, current_after_stop long, rows_after_restart long, current_after_restart long"
+    )
+    restart = next((i for i, r in enumerate(runs) if r.attempt > 1 and i), None)
+    if restart is None:
+        return result
     stopped, restarted = runs[restart - 1].run_id, runs[restart].run_id
-    result = None
     dims = (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA)
     for variant in ("reference", "replay_safe"):
-        loads = silver_loads(spark, sources, data_dir, variant)
+        loads = warehouse_of(spark, sources, data_dir, variant)
         loads.through_all([d.name for d in dims], restarted)
         for dim in dims:
             counts = []
@@ -337,7 +413,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(dim.name).alias("table_name"),
                 "rows_after_stop", "current_after_stop", "rows_after_restart", "current_after_restart",
             )
-            result = row if result is None else result.unionByName(row)
+            result = result.unionByName(row)
     return result
 
 
@@ -345,8 +421,8 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The song-play fact after the last run (latest run's play times only)."""
-    return _loads(spark, data_dir).fact()
+    """The song-play fact after the last run (latest run's play times only), stored anew."""
+    return _loads(spark, data_dir).named("fact_songplays")
 
 
 def fact_songplays_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,8 +462,3 @@ def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = pipeline.Pipeline(spark, sources, new_folder(spark, "warehouse"))
     return chain.run_through()
 
-
-def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which catalogue song each user played, and when: the gold fact."""
-    return build_fact_songplays(spark, data_dir)
-

@@ -120,4 +120,13 @@ TIME_TABLE = _struct(
     ("hour", IntegerType()),
 )
 
-FACT_SONGPLAYS_COLUMNS = ["ts", "user_id", "level", "song_id", "artist_id", "session_id", "user_agent"]
+FACT_SONGPLAYS = _struct(
+    ("ts", LongType()),
+    ("user_id", StringType()),
+    ("level", StringType()),
+    ("song_id", StringType()),
+    ("artist_id", StringType()),
+    ("session_id", LongType()),
+    ("user_agent", StringType()),
+)
+FACT_SONGPLAYS_COLUMNS = FACT_SONGPLAYS.fieldNames()

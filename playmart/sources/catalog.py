@@ -7,10 +7,15 @@ Parquet tables cannot be merged in place, so a table moves to a new folder
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from playmart.sources import files
+from playmart.sources.versions import Piece
 
 
 def quote(name: str) -> str:
@@ -71,6 +76,33 @@ def move_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"REFRESH TABLE {quote(name)}")
 
 
+def view_over_pieces(spark: SparkSession, name: str, version: str, schema: StructType, pieces: Iterable[Piece], forget: bool = False) -> None:
+    """Name the rows of many folders: ``name`` becomes a view of a table whose partitions are ``pieces``.
+
+    The table is built under a name of its own before the view turns to it, so readers
+    of ``name`` see the old rows or the new ones. Tables of earlier versions stay for
+    queries that still read them, unless ``forget`` says that their files are gone.
+    """
+    pieces = list(pieces)
+    database, _, view = name.rpartition(".")
+    digest = hashlib.sha1("\n".join(p.path for p in pieces).encode()).hexdigest()[:12]
+    held = f"{view}_{re.sub('[^0-9a-z]', '_', version)}_{digest}"
+    known = {t.tableName for t in spark.sql(f"SHOW TABLES IN {quote(database)} LIKE '{view}_r*'").collect()}
+    if held not in known:
+        location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        spark.sql(
+            f"CREATE TABLE {quote(f'{database}.{held}')} ({_columns(schema.fields)}, `part` string, `piece` int) USING parquet "
+            f"PARTITIONED BY (`part`, `piece`) LOCATION {_literal(f'{location}/{held}')}"
+        )
+        places = [f"PARTITION (part = {_literal(p.part)}, piece = {i}) LOCATION {_literal(p.path)}" for i, p in enumerate(pieces)]
+        for i in range(0, len(places), 500):
+            spark.sql(f"ALTER TABLE {quote(f'{database}.{held}')} ADD {' '.join(places[i : i + 500])}")
+    columns = ", ".join(f"`{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS SELECT {columns} FROM {quote(f'{database}.{held}')}")
+    for table in known - {held} if forget else ():
+        drop_table(spark, f"{database}.{table}")
+
+
 def reload_table(df: DataFrame, name: str, path: str) -> None:
     """Empty a table and refill it with ``df``, keeping the table's schema.
 

@@ -30,7 +30,7 @@ def write_parquet(df: DataFrame, dataset: str, partition_by: list[str] | None =
     each folder's rows into few tasks, so a folder gets few files, and splits
     a folder holding a large share of the rows over several tasks.
     """
-    folder = f"{dataset.rstrip('/')}/{_version_name()}"
+    folder = files.made(f"{dataset.rstrip('/')}/{_version_name()}")
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
@@ -46,14 +46,14 @@ def write_partitioned(df: DataFrame, dataset: str, by: list[str]) -> str:
     return write_parquet(df, dataset, partition_by=by)
 
 
+def versions(spark: SparkSession, dataset: str) -> list[str]:
+    """Folders of all versions of a dataset in order, also of writes that never finished."""
+    return [f"{dataset.rstrip('/')}/{n}" for n in files.child_folders(spark, dataset) if n.startswith("v-")]
+
+
 def current_version(spark: SparkSession, dataset: str) -> str | None:
     """Folder of the newest committed version, or None."""
-    names = [n for n in files.child_folders(spark, dataset) if n.startswith("v-")]
-    for name in reversed(names):
-        folder = f"{dataset.rstrip('/')}/{name}"
-        if files.committed(spark, folder):
-            return folder
-    return None
+    return next((f for f in reversed(versions(spark, dataset)) if files.committed(spark, f)), None)
 
 
 def read_dataset(spark: SparkSession, dataset: str) -> DataFrame:

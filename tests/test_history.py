@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from playmart.plans import queries as q
-from playmart.plans.warehouse import read_sources, silver_loads
+from playmart.plans.warehouse import read_sources, warehouse_of
 
 import model
 
@@ -76,7 +76,7 @@ def test_restart_leaves_replay_safe_state_unchanged(spark, odd):
         assert safe.current_after_stop == safe.current_after_restart
     ref = report[("reference", "dim_log_data")]
     assert ref.rows_after_restart > ref.rows_after_stop
-    loads = silver_loads(spark, read_sources(spark, odd), odd, "replay_safe")
+    loads = warehouse_of(spark, read_sources(spark, odd), odd, "replay_safe")
     for table in ("dim_songs", "dim_user"):
         before = Counter(tuple(r) for r in loads.through(table, 6).collect())
         after = Counter(tuple(r) for r in loads.through(table, 7).collect())

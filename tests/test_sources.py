@@ -112,8 +112,8 @@ def test_register_bronze_reports_each_table(spark, tmp_path, sf001):
 
 
 def test_partial_snapshot_of_a_stopped_run_is_ignored(spark, tmp_path, sf001):
-    from playmart.plans.warehouse import SilverLoads, load_schedule, read_sources
-    loads = SilverLoads(spark, read_sources(spark, sf001), str(tmp_path / "silver"))
+    from playmart.plans.warehouse import Warehouse, load_schedule, read_sources
+    loads = Warehouse(spark, read_sources(spark, sf001), str(tmp_path / "silver"))
     runs = load_schedule(loads.sources.load_runs)
     loads.through("dim_user", runs[1].run_id)
     # what a run stopped mid-write leaves: a snapshot folder without _SUCCESS
@@ -121,12 +121,12 @@ def test_partial_snapshot_of_a_stopped_run_is_ignored(spark, tmp_path, sf001):
     stray.mkdir(parents=True)
     (stray / "part-00000.parquet").write_bytes(b"not a finished file")
     resumed = loads.through("dim_user", runs[2].run_id)
-    fresh = SilverLoads(spark, read_sources(spark, sf001), str(tmp_path / "fresh")).through("dim_user", runs[2].run_id)
+    fresh = Warehouse(spark, read_sources(spark, sf001), str(tmp_path / "fresh")).through("dim_user", runs[2].run_id)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, fresh.collect()))
 
 
 def test_files_that_land_between_runs_are_loaded(spark, tmp_path, sf001):
-    from playmart.plans.warehouse import SilverLoads, load_schedule, read_sources, silver_loads
+    from playmart.plans.warehouse import Warehouse, load_schedule, read_sources, warehouse_of
     whole = read_sources(spark, sf001)
     runs = load_schedule(whole.load_runs)[:2]
     early = F.col("log_date") <= F.lit(runs[0].log_to)
@@ -134,10 +134,15 @@ def test_files_that_land_between_runs_are_loaded(spark, tmp_path, sf001):
     for name in ("load_runs", "song_files"):
         getattr(whole, name).write.parquet(f"{landing}/{name}.parquet")
     whole.listen_events.where(early).write.parquet(f"{landing}/listen_events.parquet")
-    roots = [silver_loads(spark, read_sources(spark, landing), landing).store.root for _ in "ab"]
-    SilverLoads(spark, read_sources(spark, landing), str(tmp_path / "silver")).through("dim_user", runs[0].run_id)
+    kept = warehouse_of(spark, read_sources(spark, landing), landing)
+    kept.through("dim_user", runs[0].run_id)
+    Warehouse(spark, read_sources(spark, landing), str(tmp_path / "silver")).through("dim_user", runs[0].run_id)
     whole.listen_events.where(~early).write.mode("append").parquet(f"{landing}/listen_events.parquet")
-    later = SilverLoads(spark, read_sources(spark, landing), str(tmp_path / "silver")).through("dim_user", runs[1].run_id)
-    fresh = SilverLoads(spark, whole, str(tmp_path / "fresh")).through("dim_user", runs[1].run_id)
+    later = Warehouse(spark, read_sources(spark, landing), str(tmp_path / "silver")).through("dim_user", runs[1].run_id)
+    fresh = Warehouse(spark, whole, str(tmp_path / "fresh")).through("dim_user", runs[1].run_id)
     assert sorted(map(str, later.collect())) == sorted(map(str, fresh.collect()))
-    assert roots[0] == roots[1] != silver_loads(spark, read_sources(spark, landing), landing).store.root
+    # The kept warehouse goes on from the run it has instead of starting again.
+    grown = warehouse_of(spark, read_sources(spark, landing), landing)
+    assert grown.store.root == kept.store.root
+    assert sorted(map(str, grown.through("dim_user", runs[1].run_id).collect())) == sorted(map(str, fresh.collect()))
+    assert len(grown.store.names("dim_user")) == 2
