@@ -154,18 +154,19 @@ def session_summary(events: DataFrame) -> DataFrame:
     """One row per listening session (userId, sessionId) with at least one play.
 
     Distinct plays are counted; the first and last play times bound the
-    session's listening span. Groups are (user, session) pairs, so a heavy
+    session's listening span, and the level is that of the last play. A track
+    without an artist or title counts as a track. Groups are (user, session) pairs, so a heavy
     user's many sessions spread over tasks, and partial aggregation runs
     before the shuffle.
     """
     plays = distinct_plays(events)
     return plays.groupBy("userId", "sessionId").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("artist", "song").alias("tracks"),
+        F.countDistinct(F.struct("artist", "song")).alias("tracks"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         ((F.max("ts") - F.min("ts")) / 1000).cast("bigint").alias("span_seconds"),
-        F.max("level").alias("level"),
+        F.max(F.struct("ts", "itemInSession", "level"))["level"].alias("level"),
     )
 
 
@@ -236,6 +237,81 @@ def unmatched_plays(events: DataFrame, all_records: DataFrame) -> DataFrame:
     )
 
 
+def likeable(text: Column | str) -> Column:
+    """A text as it is compared loosely: mis-encoded text repaired, outer spaces gone, lower case.
+
+    Text is repaired if all its characters are below U+0100 and, read as bytes, they are valid UTF-8.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    as_bytes = F.encode(F.when(text.rlike(r"\A[\x00-\xFF]*\z"), text), "ISO-8859-1")
+    return F.lower(F.trim(F.coalesce(F.try_validate_utf8(as_bytes.cast("string")), text)))
+
+
+def recovered_plays(unmatched: DataFrame, all_records: DataFrame) -> DataFrame:
+    """Catalogue songs that unmatched tracks may mean: texts alike, lengths at most 0.01 seconds apart.
+
+    Lengths are compared as decimal numbers. Two that close lie in the same or in
+    neighbouring hundredths, so tracks and records meet on equal title and hundredth.
+    An artist that either side lacks counts as alike.
+    """
+    exact = lambda c: F.col(c).try_cast("decimal(38,12)")
+    hundredth = lambda c: F.floor(exact(c) * 100)
+    tracks = unmatched.select(
+        "artist", "song", "length", "plays", likeable("song").alias("title_key"), likeable("artist").alias("artist_key"),
+        exact("length").alias("seconds"), hundredth("length").alias("hundredth"),
+    )
+    records = all_records.select(
+        "song_id", likeable("title").alias("title_key"), likeable("artist_name").alias("name_key"),
+        exact("duration").alias("duration_seconds"), hundredth("duration").alias("own"),
+    ).distinct()
+    near = F.explode(F.array(F.col("own") - 1, F.col("own"), F.col("own") + 1))
+    pairs = tracks.join(records.withColumn("hundredth", near), ["title_key", "hundredth"])
+    same_artist = F.coalesce(F.col("artist_key") == F.col("name_key"), F.lit(True))
+    close = F.abs(F.col("seconds") - F.col("duration_seconds")) <= F.lit("0.01").cast("decimal(3,2)")
+    return pairs.where(same_artist & close).select("artist", "song", "length", "song_id", "plays").distinct()
+
+
+def listening_report(facts: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
+    """Plays and listeners per month, artist, gender and level, from the fact table and its dimensions.
+
+    A dimension may hold several current rows of one key; each key is first reduced to
+    one row, with the least of its values, so no play counts twice. Facts are counted per
+    user before they meet the users.
+    """
+    def one_each(rows: DataFrame, key: str, name: str, value: str) -> DataFrame:
+        known = rows.where(F.col("is_current") & F.col(key).isNotNull())
+        return known.groupBy(F.col(key).alias(name)).agg(F.min(value).alias(value))
+
+    per_user = facts.groupBy(time_year("ts").alias("year"), time_month("ts").alias("month"), "artist_id", "user_id", "level").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    with_gender = per_user.join(one_each(users, "userId", "user_id", "gender"), "user_id", "left")
+    counted = with_gender.groupBy("year", "month", "artist_id", "gender", "level").agg(
+        F.sum("plays").alias("plays"), F.countDistinct(listener(F.col("user_id"))).alias("listeners")
+    )
+    named = counted.join(one_each(artists, "artist_id", "artist_id", "artist_name"), "artist_id", "left")
+    return named.select("year", "month", "artist_id", "artist_name", "gender", "level", "plays", "listeners")
+
+
+def subscription_periods(events: DataFrame) -> DataFrame:
+    """Unbroken stretches of each user's events with one level, in event time.
+
+    Events are reduced to one row per user and ts before they are ordered. If a ts has
+    several levels, 'paid' counts before 'free' (the greatest in code point order).
+    """
+    known = events.where(listener().isNotNull())
+    plays = distinct_plays(known).groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("plays"))
+    moments = known.groupBy("userId", "ts").agg(F.max("level").alias("level")).join(plays, ["userId", "ts"], "left")
+    in_time = Window.partitionBy("userId").orderBy("ts")
+    begins = F.coalesce(~F.col("level").eqNullSafe(F.lag("level").over(in_time)), F.lit(True)) | (F.row_number().over(in_time) == 1)
+    numbered = moments.withColumn("begins", begins).withColumn("period", F.sum(F.col("begins").cast("int")).over(in_time))
+    periods = numbered.groupBy("userId", "period").agg(
+        F.first("level").alias("level"), F.min("ts").alias("from_ts"), F.coalesce(F.sum("plays"), F.lit(0)).alias("plays")
+    )
+    next_from = F.lead("from_ts").over(Window.partitionBy("userId").orderBy("from_ts"))
+    return periods.select("userId", "level", "from_ts", next_from.alias("to_ts"), "plays")
+
+
 def catalogue_changes(song_files: DataFrame) -> DataFrame:
     """For each file delivered after the first delivery: new, rejected, was
     rejected, unchanged or changed (with the changed fields, alphabetically)."""

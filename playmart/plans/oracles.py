@@ -170,10 +170,10 @@ QUALIFY rank <= 10
 
 SESSION_SUMMARY_SQL = "WITH " + _PLAYS + """
 SELECT userId, sessionId, count(*) AS plays,
-    count(DISTINCT CASE WHEN artist IS NOT NULL AND song IS NOT NULL THEN (artist, song) END) AS tracks,
+    count(DISTINCT concat(coalesce('=' || artist, '-'), chr(1), coalesce('=' || song, '-'))) AS tracks,
     min(ts) AS first_ts, max(ts) AS last_ts,
     CAST(trunc((max(ts) - min(ts)) / 1000) AS BIGINT) AS span_seconds,
-    max(level) AS level
+    arg_max(level, (ts, itemInSession, level)) AS level
 FROM distinct_plays GROUP BY userId, sessionId
 """
 
@@ -282,3 +282,17 @@ JOIN records r ON r.artist_name = p.artist AND r.title = p.song AND r.duration =
 JOIN times t ON t.ts = p.ts
 WHERE p.page = 'NextSong'
 """
+
+SUBSCRIPTION_PERIODS_SQL = "WITH " + _PLAYS + """
+, moments AS (
+    SELECT userId, ts, max(level) AS level FROM listen_events WHERE userId <> '' GROUP BY userId, ts
+), marked AS (
+    SELECT *, CASE WHEN level IS DISTINCT FROM lag(level) OVER w OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS begins
+    FROM moments WINDOW w AS (PARTITION BY userId ORDER BY ts)
+), periods AS (
+    SELECT userId, level, ts AS from_ts, lead(ts) OVER (PARTITION BY userId ORDER BY ts) AS to_ts FROM marked WHERE begins = 1
+)
+SELECT p.userId, p.level, from_ts, to_ts, count(d.ts) AS plays
+FROM periods p LEFT JOIN distinct_plays d ON d.userId = p.userId AND d.ts >= from_ts AND (to_ts IS NULL OR d.ts < to_ts)
+GROUP BY ALL
+"""

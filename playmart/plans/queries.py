@@ -210,6 +210,18 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_plays(sources.listen_events, catalogue.all_delivered_records(sources.song_files))
 
 
+def recover_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue songs that plays without an exact match probably mean."""
+    sources = _sources(spark, data_dir)
+    records = catalogue.all_delivered_records(sources.song_files)
+    return reports.recovered_plays(reports.unmatched_plays(sources.listen_events, records), records)
+
+
+def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user was on the free and the paid level."""
+    return reports.subscription_periods(_sources(spark, data_dir).listen_events)
+
+
 # --------------------------------------------------------------- bronze
 
 
@@ -435,6 +447,12 @@ def fact_songplays_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loads(spark, data_dir).fact(cumulative=True)
 
 
+def listening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who listens to which artists, by month, gender and level, over every play loaded so far."""
+    dimensions = _loads(spark, data_dir, "replay_safe").through_all(["dim_artists", "dim_user"])
+    return reports.listening_report(fact_songplays_cumulative(spark, data_dir), dimensions["dim_artists"], dimensions["dim_user"])
+
+
 def build_songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays matched on artist, title and duration with year, month and artist
     location, stored partitioned by year and month."""
