@@ -7,7 +7,8 @@ are found on bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import new_folder, prepare
+from playmart.sources import files
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 
 CHUNK_BYTES = 1 << 20
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE_CODES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64)
@@ -41,11 +45,37 @@ def cut(df: DataFrame) -> DataFrame:
     Later steps read the files instead of computing ``df`` again, also after executors
     are lost. Like Spark's own checkpoints, the files stay until the folder is cleared.
     """
-    path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    return _saved(df, new_folder(df.sparkSession, "step"))
+
+
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df``, and have Spark delete the shuffle files of the write when it ends: later steps read the result."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``cut``, for results that only the steps inside the block read: their files are deleted after it."""
+    paths: list[str] = []
+
+    def kept(df: DataFrame) -> DataFrame:
+        paths.append(files.made(new_folder(spark, "step")))
+        return _saved(df, paths[-1])
+
+    try:
+        yield kept
+    finally:
+        for path in paths:
+            files.remove_made(spark, path)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -53,15 +83,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts of about ``CHUNK_BYTES``: first row, UTF-8 bytes, offsets (null: empty)."""
+def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts of about ``size`` bytes: first row, UTF-8 bytes, offsets (null: empty)."""
     flat = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(flat.buffers()[1], dtype=np.int64)[flat.offset : flat.offset + len(flat) + 1]
     body = flat.buffers()[2]
     data = np.frombuffer(body, dtype=np.uint8) if body is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(flat):
-        last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(flat))
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last

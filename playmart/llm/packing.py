@@ -10,41 +10,75 @@ from __future__ import annotations
 
 import heapq
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.common import text_chunks
+
 END = (1).to_bytes(4, "little")
 # Rests are balanced in pools of this many windows, which bounds memory and leaves at
 # most one window per pool partly empty.
 POOL_WINDOWS = 256
 MEMO_WORDS = 500_000
+# New words encoded as one text, and bytes of text whose new words are encoded together.
+WORDS_PER_LINE = 200
+TEXT_BYTES = 4 << 20
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class _WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers, each word encoded once.
+class _WordIds:
+    """Token ids of texts as little-endian 32-bit integers, each word encoded once.
 
     The vocabulary never joins characters across white space, so a text's ids are
-    those of its words in order.
+    those of its words in order, and new words can be encoded many at a time.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        packed = self[word] = b"".join(i.to_bytes(4, "little") for i in ids)
-        return packed
+        self._known: dict[bytes, bytes] = {}
+        # Where the vocabulary ignores case, words that differ only in that are encoded once.
+        normal = self._tokenizer.normalizer
+        self._folds = normal is not None and normal.normalize_str("ABCXYZ") == "abcxyz"
+        self._marks = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        split = [self._folded(text).split() for text in texts]
+        if len(self._known) > MEMO_WORDS:
+            self._known = {}
+        self._learn(list(set(chain.from_iterable(split)) - self._known.keys()))
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+
+    def _folded(self, text: bytes) -> bytes:
+        """``text`` with A-Z in lower case, unless that would turn a part of it into a special token."""
+        lower = text.lower() if self._folds else text
+        return text if any(mark in lower for mark in self._marks) else lower
+
+    def _learn(self, new: list[bytes]) -> None:
+        lines = [new[i : i + WORDS_PER_LINE] for i in range(0, len(new), WORDS_PER_LINE)]
+        texts = [[w.decode("utf-8", "replace") for w in words] for words in lines]
+        for words, own, found in zip(lines, texts, self._tokenizer.encode_batch([" ".join(t) for t in texts], add_special_tokens=False)):
+            begins = list(accumulate((len(t) + 1 for t in own), initial=0))
+            places = [start for start, _ in found.offsets]
+            cuts = [4 * bisect_left(places, at) for at in begins]
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            self._known.update((w, ids[i:j]) for w, i, j in zip(words, cuts, cuts[1:]))
+
+
+@cache
+def _word_ids(path: str) -> _WordIds:
+    """The words that this Python worker has encoded, kept from task to task."""
+    return _WordIds(path)
 
 
 def balanced(sizes: list[int], windows: int) -> list[list[int]]:
@@ -104,7 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, room: int = 20
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(path)
+        encoded = _word_ids(path)
         sequence = TaskContext.get().partitionId() << 32
         names = [f.split()[0] for f in PIECES.split(", ")]
         rows: list[tuple] = []
@@ -126,9 +160,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, room: int = 20
                 yield pa.RecordBatch.from_arrays([pa.array(c) if n != "doc_id" else pa.array(c, pa.int64()) for n, c in zip(names, zip(*rows))], names)
                 rows.clear()
 
+        def tokenised(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+            doc_ids = batch.column("doc_id").to_pylist()
+            for first, data, offsets in text_chunks(batch.column("text"), TEXT_BYTES):
+                body = data.tobytes()
+                texts = [body[i:j] for i, j in zip(offsets.tolist(), offsets[1:].tolist())]
+                yield from zip(doc_ids[first:], (ids + END for ids in encoded(texts)))
+
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())):
-                ids = b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + END
+            for doc_id, ids in tokenised(batch):
                 total, whole = len(ids) // 4, len(ids) // 4 // room * room
                 for start in range(0, whole, room):
                     rows.append((doc_id, start, room, ids[4 * start : 4 * (start + room)], total, sequence, 0))

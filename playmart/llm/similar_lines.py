@@ -1,27 +1,33 @@
 """Removal of lines that repeat an earlier line of the corpus, word for word or nearly.
 
 An exact set-similarity join over the word sets of lines. The words of a line are
-ordered by rarity; two lines of similarity t must share one of their first
-``n - ceil(t * n) + 1`` words, so lines meet only under those (prefix filter).
+ordered by rarity; two lines of similarity t must share k of their first
+``n - ceil(t * n) + k`` words, so lines meet only under those (prefix filter). Short
+lines, which are most, meet under two words at once, as many share one rare word
+without being alike; for long lines one word each keeps the lists short.
 Meetings are dropped when the sizes (length filter) or the words left after the
 common one (positional filter) rule out t, and the rest is verified on whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.common import WordHasher, cut, mixed, text_chunks
+from playmart.llm.common import WordHasher, cut, mixed, steps, text_chunks
 
 # Rarity is looked up in a table of fixed size; words that share a slot share a count.
 # Any order common to all lines gives the same result, a good one gives short lists.
 SLOTS = 1 << 20
 
+# Lines of up to this many words meet under pairs of words; those that a longer line can
+# match also meet under single words.
+PAIRED_WORDS = 44
+
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, counts = WordHasher(), np.zeros(SLOTS, dtype=np.int64)
@@ -76,16 +82,38 @@ def _line_sets(counts, percent: int, with_words: bool):
                 if with_words:
                     n = sizes[full]
                     # Lines too short to differ in a word and still match have no partner but their equals.
-                    reach = np.where(100 * n // percent > n, n - (percent * n + 99) // 100 + 1, 0)
+                    partnered = 100 * n // percent > n
+                    # Above 50 percent, lines that match share two words at least.
+                    longest = PAIRED_WORDS if percent > 50 else 0
+                    single = partnered & (100 * n // percent > longest)
+                    paired = partnered & (n <= longest)
+                    reach = np.where(partnered, n - (percent * n + 99) // 100 + 1 + paired, 0)
                     place = np.arange(len(line)) - starts[line]
                     limit = np.zeros(len(sizes), dtype=np.int64)
                     limit[full] = reach
                     # A word that occurs once in the corpus leads to no other line.
-                    leads = (place < limit[line]) & (count > 1)
-                    led = np.bincount(line[leads], minlength=len(sizes))
+                    leads = np.flatnonzero((place < limit[line]) & (count > 1))
+                    alone = np.zeros(len(sizes), dtype=bool)
+                    alone[full] = single
+                    both = np.zeros(len(sizes), dtype=bool)
+                    both[full] = paired
+                    # A post holds the places of its words: the later one, and above 32 bits the earlier one plus one.
+                    first_places = leads[alone[line[leads]] & (place[leads] < limit[line[leads]] - both[line[leads]])]
+                    at, posts = [line[first_places]], [place[first_places]]
+                    short = leads[both[line[leads]]]
+                    for step in range(1, len(short)):
+                        same = line[short[step:]] == line[short[:-step]]
+                        if not same.any():
+                            break
+                        at.append(line[short[step:]][same])
+                        posts.append(place[short[step:]][same] + ((place[short[:-step]][same] + 1) << 32))
+                    at, posts = np.concatenate(at), np.concatenate(posts)
+                    by_line = np.argsort(at, kind="stable")
+                    posts = posts[by_line].astype(np.int64)
+                    led = np.bincount(at, minlength=len(sizes))
                     keep = np.where(led > 0, sizes, 0)
                     tokens = (words >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    for name, values, own in (("posts", place[leads].astype(np.int32), led), ("words", tokens[keep[line] > 0], keep)):
+                    for name, values, own in (("posts", posts, led), ("words", tokens[keep[line] > 0], keep)):
                         # Lines that are too short have neither posts nor words, so the values of the rest adjoin.
                         cuts = np.concatenate([[0], np.cumsum(own[full])]).astype(np.int32)
                         columns[name] = pa.ListArray.from_arrays(cuts, values)
@@ -94,30 +122,20 @@ def _line_sets(counts, percent: int, with_words: bool):
     return line_sets
 
 
-def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) to remove: doc_id and the sorted line numbers (from 0).
-
-    A line goes if an earlier one, by doc_id and line number, has a word set whose
-    overlap is at least ``percent`` of the union. Lines without words stay. Case of
-    A-Z is ignored.
-    """
-    counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
-    at = "doc_id long, line int, set_a long, set_b long"
-    lines = docs.mapInArrow(_line_sets(counts, percent, True), f"{at}, posts array<int>, words array<int>")
-    sets = lines.groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc_id", "line", "posts", "words")).alias("r"), F.count(F.lit(1)).alias("copies")
-    )
-    sets = cut(sets.select("set_a", "set_b", F.struct("r.doc_id", "r.line").alias("id"), "r.posts", "r.words", "copies"))
-
+def _later_lines(sets: DataFrame, percent: int, kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Ids of the lines in ``sets`` whose word set matches an earlier line's; ``kept`` saves what several steps read."""
     whole = sets.where("size(posts) > 0").select(F.col("id").alias("end"), "words")
-    posts = sets.where("size(posts) > 0").select("id", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
-    posts = posts.select("id", "n", "i", F.expr("words[i]").alias("word"))
-    # Each list's earliest line; a word that leads from one line only leads nowhere.
-    heads = posts.groupBy("word").agg(F.min(F.struct("id", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    heads = heads.select("word", F.col("h.id").alias("other"), F.col("h.n").alias("m"), F.col("h.i").alias("j"))
-    met = cut(posts.join(heads, "word"))
+    posts = sets.where("size(posts) > 0").select("id", F.size("words").alias("n"), "words", F.explode("posts").alias("post"))
+    posts = posts.withColumns({"i": F.expr("cast(post & 4294967295 as int)"), "h": F.expr("cast(post >> 32 as int) - 1")})
+    # The key is the word, or both words of a pair; ``more`` counts the common words up to place i, less one.
+    key = F.expr("if(h < 0, cast(words[i] as long), shiftleft(cast(words[h] as long), 32) | (cast(words[i] as long) & 4294967295))")
+    posts = posts.select("id", "n", "i", F.when(F.col("h") < 0, 0).otherwise(1).alias("more"), key.alias("word"))
+    # Each list's earliest line; a key that leads from one line only leads nowhere.
+    heads = posts.groupBy("word", "more").agg(F.min(F.struct("id", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    heads = heads.select("word", "more", F.col("h.id").alias("other"), F.col("h.n").alias("m"), F.col("h.i").alias("j"))
+    met = kept(posts.join(heads, ["word", "more"]))
     needed = f"({percent} * (n + m) + {99 + percent}) div {100 + percent}"
-    fits = f"other < id and 100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
+    fits = f"other < id and 100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) + more >= {needed}"
 
     def matched(pairs: DataFrame) -> DataFrame:
         """Ids of the later lines of ``pairs`` (id, other) whose word set matches the earlier line's."""
@@ -129,14 +147,31 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         return both.where(f"100 * c >= {percent} * (s - c)").select("id").distinct()
 
     # Most lines of a large group match the earliest line of some list; only the others meet every earlier line.
-    gone = cut(matched(met))
-    left = met.select("id", "n", "i", "word").join(gone, "id", "left_anti")
-    earlier = met.select("word", F.col("id").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
-    gone = gone.union(matched(left.join(earlier, "word")))
-
-    # One row for each set that has something to remove: its first line, and whether that goes too.
-    marks = sets.join(gone.withColumn("near", F.lit(True)), "id", "left").where("copies > 1 or near")
-    marks = marks.select("set_a", "set_b", F.col("id").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
+    gone = kept(matched(met))
+    left = met.select("id", "n", "i", "more", "word").join(gone, "id", "left_anti")
+    earlier = met.select("word", "more", F.col("id").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
+    return gone.union(matched(left.join(earlier, ["word", "more"])))
+
+
+def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
+    """Lines of ``docs`` (doc_id, text) to remove: doc_id and the sorted line numbers (from 0).
+
+    A line goes if an earlier one, by doc_id and line number, has a word set whose
+    overlap is at least ``percent`` of the union. Lines without words stay. Case of
+    A-Z is ignored.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
+    at = "doc_id long, line int, set_a long, set_b long"
+    lines = docs.mapInArrow(_line_sets(counts, percent, True), f"{at}, posts array<long>, words array<int>")
+    sets = lines.groupBy("set_a", "set_b").agg(
+        F.min(F.struct("doc_id", "line", "posts", "words")).alias("r"), F.count(F.lit(1)).alias("copies")
+    )
+    with steps(docs.sparkSession) as kept:
+        sets = kept(sets.select("set_a", "set_b", F.struct("r.doc_id", "r.line").alias("id"), "r.posts", "r.words", "copies"))
+        gone = _later_lines(sets, percent, kept)
+        # One row for each set that has something to remove: its first line, and whether that goes too.
+        marks = sets.join(gone.withColumn("near", F.lit(True)), "id", "left").where("copies > 1 or near")
+        marks = cut(marks.select("set_a", "set_b", F.col("id").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
     places = docs.mapInArrow(_line_sets(counts, percent, False), at)
     hits = places.join(marks, ["set_a", "set_b"]).where("near or struct(doc_id, line) <> first")
     return hits.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
@@ -151,11 +186,13 @@ def without_repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     null. Rows that repeat a doc_id are treated alike; rows without one stay whole.
     """
     known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-    gone = repeated_lines(known, percent).withColumnRenamed("lines", "_gone").withColumnRenamed("doc_id", "_gone_id")
-    rest = docs.drop("removed_lines")
-    joined = rest.join(gone, F.col("doc_id") == F.col("_gone_id"), "left")
-    kept = F.expr("array_join(filter(split(text, '\\n'), (l, i) -> not array_contains(_gone, i)), '\\n')")
+    gone = repeated_lines(known, percent).alias("gone")
+    rest = docs.drop("removed_lines").alias("rest")
+    joined = rest.join(gone, F.expr("rest.doc_id = gone.doc_id"), "left")
+    kept = F.expr("array_join(filter(split(rest.text, '\\n'), (l, i) -> not array_contains(gone.lines, i)), '\\n')")
+    columns = {c: F.col(f"rest.`{c}`") for c in rest.columns}
+    columns["text"] = F.when(F.col("gone.lines").isNull(), columns["text"]).otherwise(kept)
     return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`") for c in rest.columns],
-        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("removed_lines"),
+        *[column.alias(name) for name, column in columns.items()],
+        F.coalesce(F.size("gone.lines"), F.lit(0)).cast("long").alias("removed_lines"),
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from playmart.llm import near_duplicates, similar_lines
 from playmart.llm.components import connected
 
@@ -82,6 +84,30 @@ def test_repeated_lines_match_brute_force(spark):
         assert cleaned[i].text == "\n".join(kept)
 
 
+@pytest.mark.parametrize("percent", [90, 60, 40])
+def test_lines_of_every_length_meet(spark, percent):
+    """Lines about as long as those that meet under single words instead of pairs, each changed in a few words."""
+    pick = random.Random(percent)
+    words = [f"w{i}" for i in range(300)]
+    lines = []
+    for size in [*range(1, 13), *range(36, 54), 120]:
+        base = pick.sample(words, size)
+        for changes in (0, 1, 2, size // 20, size // 4):
+            line = base[: size - min(changes, size)] + pick.sample(words, pick.randrange(min(changes, size) + 1))
+            lines.append(" ".join(pick.sample(line, len(line))))
+    pick.shuffle(lines)
+    sets = [frozenset(x.split()) for x in lines]
+    gone = {i for i, s in enumerate(sets) if s and any(100 * len(s & t) >= percent * len(s | t) for t in sets[:i])}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in similar_lines.repeated_lines(table, percent).collect()} == gone
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", [1], 5), (2, "a b", [2], 6)], "doc_id long, text string, lines array<int>, `_gone_id` long")
+    got = similar_lines.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, "a b", [1], 5, 0), (2, "", [2], 6, 1)]
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     before = {r.doc_id: r for r in odd_docs.collect()}
     rows = similar_lines.without_repeated_lines(odd_docs).collect()

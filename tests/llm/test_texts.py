@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from playmart.llm import fingerprints, packing, personal_data, sharding, web_text
 from playmart.session import new_folder
@@ -38,6 +39,17 @@ def test_packing_round_trip(spark, odd_docs, no_docs):
     assert packing.pack_documents(odd_docs).where("start = 0").count() == 11
 
 
+def test_words_encoded_together_give_the_ids_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # made-up words with characters that the tokenizer normalises, and enough of them for several calls
+    texts = ["e\u0301x \u0301b don't", "\u0130stanbul \u0391\u03a3 \u0391\u03a3.", "a\u00a0b \U0001f642\U0001f642 \u8a9e", "", " \n ", "A <|EndOfText|> B", "K\u0307 I\u0307 A\u030a"]
+    texts += [" ".join(f"w{i * j}x{i:x}," for i in range(300)) for j in range(3)]
+    encoded = packing._word_ids(path)([t.encode() for t in texts])
+    whole = Tokenizer.from_file(path)
+    for text, ids in zip(texts, encoded):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_windows_are_full_and_hold_every_item_once():
     rng = random.Random(2)
     for count in (1, 2, 7, 400):
@@ -166,3 +178,17 @@ def test_main_text_survives_open_elements_and_page_classes():
         page = f"<body class='{name}'><nav>Home</nav>{article}<footer>Imprint</footer></body>"
         assert web_text.main_text(page, tree) == f"Snow\n{story}"
         assert web_text.main_text(f"<body><main class='{name}'>{article}</main><footer>Imprint</footer></body>", tree) == f"Snow\n{story}"
+
+
+def test_fingerprints_of_long_texts_show_a_changed_paragraph():
+    # made-up words; one of twenty paragraphs is replaced
+    pick = random.Random(4)
+    words = lambda n: " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(n))
+    paragraphs = [words(1000) for _ in range(20)]
+    text = "\n".join(paragraphs)
+    marks = fingerprints.anchors(text)
+    changed = fingerprints.anchors("\n".join([*paragraphs[:7], words(1000), *paragraphs[8:]]))
+    assert len(marks) > 2 * fingerprints.ANCHORS
+    assert fingerprints.alike(marks, marks) == 1 and 0.8 < fingerprints.alike(marks, changed) < 0.98
+    part = fingerprints.anchors(paragraphs[3])
+    assert 0 < fingerprints.alike(marks, part) < 0.15
