@@ -67,7 +67,8 @@ def pattern_spans(text: str) -> list[list[Span]]:
     emails = _emails(text) if "@" in text else []
     if not _DIGIT.search(text):
         return [emails, [], [], []]
-    ips = [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    parts = lambda ip: [p.lstrip("0") or "0" for p in ip.split(".")]
+    ips = [m.span() for m in _IP.finditer(text) if all(len(p) < 4 and int(p) < 256 for p in parts(m[0]))]
     cards = [m.span() for m in _CARD.finditer(text) if 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     phones = [m.span() for m in _PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15] if "+" in text else []
     return [emails, ips, cards, phones]

@@ -115,6 +115,13 @@ def test_patterns_equal_plain_expressions():
         assert personal_data.pattern_spans(text) == [[m.span() for m in re.finditer(f, text) if ok(m[0])] for f, ok in FORMS]
 
 
+def test_numbers_of_any_length_in_addresses():
+    zeros = "0" * 5000
+    assert personal_data.pattern_spans(f"{zeros}.1.1.1")[1] == [(0, 5006)]
+    assert personal_data.pattern_spans(f"{zeros}7.1.1.255")[1] == [(0, 5009)]
+    assert personal_data.pattern_spans("9" * 5000 + ".1.1.1")[1] == []
+
+
 def test_tagger_adds_irregular_forms(spark, odd_docs, no_docs):
     texts = [
         "write to ana.lopez@example.org or call +49 30 5550 1234 today",
