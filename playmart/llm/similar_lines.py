@@ -4,7 +4,9 @@ An exact set-similarity join over the word sets of lines. The words of a line ar
 ordered by rarity; two lines of similarity t must share one of their first
 ``n - ceil(t * n) + 1`` words, so lines meet only under those (prefix filter).
 Meetings are dropped when the sizes (length filter) or the words left after the
-common one (positional filter) rule out t, and the rest is verified on whole sets.
+common one (positional filter) rule out t. So do the parity bits of two lines: each
+word flips one of 64 bits, so two sets differ in at least as many words as their bits
+do (bitmap filter). The rest is verified on whole sets.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from playmart.llm.common import WordHasher, cut, mixed, text_chunks
 # Any order common to all lines gives the same result, a good one gives short lists.
 SLOTS = 1 << 20
 
+# Names of the earlier line's columns where two lines meet.
+OTHER = {"id": "other", "bits": "other_bits", "n": "m", "i": "j"}
+
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, counts = WordHasher(), np.zeros(SLOTS, dtype=np.int64)
@@ -84,6 +89,9 @@ def _line_sets(counts, percent: int, with_words: bool):
                     leads = (place < limit[line]) & (count > 1)
                     led = np.bincount(line[leads], minlength=len(sizes))
                     keep = np.where(led > 0, sizes, 0)
+                    bits = np.zeros(len(sizes), dtype=np.uint64)
+                    bits[full] = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), starts[:-1][full])
+                    columns["bits"] = pa.array(bits[full].view(np.int64))
                     tokens = (words >> np.uint64(32)).astype(np.uint32).view(np.int32)
                     for name, values, own in (("posts", place[leads].astype(np.int32), led), ("words", tokens[keep[line] > 0], keep)):
                         # Lines that are too short have neither posts nor words, so the values of the rest adjoin.
@@ -103,25 +111,29 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """
     counts = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
     at = "doc_id long, line int, set_a long, set_b long"
-    lines = docs.mapInArrow(_line_sets(counts, percent, True), f"{at}, posts array<int>, words array<int>")
+    lines = docs.mapInArrow(_line_sets(counts, percent, True), f"{at}, bits long, posts array<int>, words array<int>")
     sets = lines.groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc_id", "line", "posts", "words")).alias("r"), F.count(F.lit(1)).alias("copies")
+        F.min(F.struct("doc_id", "line", "bits", "posts", "words")).alias("r"), F.count(F.lit(1)).alias("copies")
     )
-    sets = cut(sets.select("set_a", "set_b", F.struct("r.doc_id", "r.line").alias("id"), "r.posts", "r.words", "copies"))
+    sets = cut(sets.select("set_a", "set_b", F.struct("r.doc_id", "r.line").alias("id"), "r.bits", "r.posts", "r.words", "copies"))
 
     whole = sets.where("size(posts) > 0").select(F.col("id").alias("end"), "words")
-    posts = sets.where("size(posts) > 0").select("id", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
-    posts = posts.select("id", "n", "i", F.expr("words[i]").alias("word"))
+    posts = sets.where("size(posts) > 0").select("id", "bits", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
+    posts = posts.select("id", "bits", "n", "i", F.expr("words[i]").alias("word"))
     # Each list's earliest line; a word that leads from one line only leads nowhere.
-    heads = posts.groupBy("word").agg(F.min(F.struct("id", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    heads = heads.select("word", F.col("h.id").alias("other"), F.col("h.n").alias("m"), F.col("h.i").alias("j"))
-    met = cut(posts.join(heads, "word"))
+    heads = posts.groupBy("word").agg(F.min(F.struct("id", "bits", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    heads = heads.select("word", *[F.col(f"h.{c}").alias(name) for c, name in OTHER.items()])
     needed = f"({percent} * (n + m) + {99 + percent}) div {100 + percent}"
-    fits = f"other < id and 100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
+    fits = (
+        f"other < id and 100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
+        f" and bit_count(bits ^ other_bits) <= n + m - 2 * ({needed})"
+    )
+    met = posts.join(heads, "word").withColumn("other", F.expr(f"if({fits}, other, null)"))
+    met = cut(met.select("id", "bits", "n", "i", "word", "other"))
 
     def matched(pairs: DataFrame) -> DataFrame:
         """Ids of the later lines of ``pairs`` (id, other) whose word set matches the earlier line's."""
-        pairs = pairs.where(fits).select("id", "other").distinct()
+        pairs = pairs.select("id", "other").distinct()
         # Both lines of a pair look up their words in one join.
         ends = pairs.select("id", "other", F.explode(F.array("id", "other")).alias("end")).join(whole, "end")
         both = ends.groupBy("id", "other").agg(F.collect_list("words").alias("w"))
@@ -129,10 +141,10 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         return both.where(f"100 * c >= {percent} * (s - c)").select("id").distinct()
 
     # Most lines of a large group match the earliest line of some list; only the others meet every earlier line.
-    gone = cut(matched(met))
-    left = met.select("id", "n", "i", "word").join(gone, "id", "left_anti")
-    earlier = met.select("word", F.col("id").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"))
-    gone = gone.union(matched(left.join(earlier, "word")))
+    gone = cut(matched(met.where("other is not null")))
+    left = met.drop("other").join(gone, "id", "left_anti")
+    earlier = met.select("word", *[F.col(c).alias(name) for c, name in OTHER.items()])
+    gone = gone.union(matched(left.join(earlier, "word").where(fits)))
 
     # One row for each set that has something to remove: its first line, and whether that goes too.
     marks = sets.join(gone.withColumn("near", F.lit(True)), "id", "left").where("copies > 1 or near")
