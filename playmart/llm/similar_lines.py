@@ -117,17 +117,27 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     )
     sets = cut(sets.select("set_a", "set_b", F.struct("r.doc_id", "r.line").alias("id"), "r.bits", "r.posts", "r.words", "copies"))
 
-    whole = sets.where("size(posts) > 0").select(F.col("id").alias("end"), "words")
-    posts = sets.where("size(posts) > 0").select("id", "bits", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
-    posts = posts.select("id", "bits", "n", "i", F.expr("words[i]").alias("word"))
-    # Each list's earliest line; a word that leads from one line only leads nowhere.
-    heads = posts.groupBy("word").agg(F.min(F.struct("id", "bits", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    heads = heads.select("word", *[F.col(f"h.{c}").alias(name) for c, name in OTHER.items()])
+    def posted(lines: DataFrame) -> DataFrame:
+        """One row for each word under which a line meets others, with what the filters need."""
+        rows = lines.where("size(posts) > 0").select("id", "bits", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
+        return rows.select("id", "bits", "n", "i", F.expr("words[i]").alias("word"))
+
     needed = f"({percent} * (n + m) + {99 + percent}) div {100 + percent}"
     fits = (
-        f"other < id and 100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
+        f"100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
         f" and bit_count(bits ^ other_bits) <= n + m - 2 * ({needed})"
     )
+    # Most lines have no partner that passes the filters. One pass over all posts finds the others.
+    posts = posted(sets)
+    partners = posts.select(F.col("word").alias("same"), *[F.col(c).alias(name) for c, name in OTHER.items()])
+    paired = posts.join(partners, F.expr(f"word = same and {fits} and id <> other"), "left_semi").select("id").distinct()
+    live = cut(sets.join(paired, "id", "left_semi"))
+    whole = live.select(F.col("id").alias("end"), "words")
+    posts = posted(live)
+    # Each list's earliest line; a word that leads from one line only leads nowhere.
+    heads = posts.groupBy("word").agg(F.min(F.struct("id", "bits", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
+    heads = heads.select("word", *[F.col(f"h.{c}").alias(name) for c, name in OTHER.items()])
+    fits += " and other < id"
     met = posts.join(heads, "word").withColumn("other", F.expr(f"if({fits}, other, null)"))
     met = cut(met.select("id", "bits", "n", "i", "word", "other"))
 
@@ -146,9 +156,9 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     earlier = met.select("word", *[F.col(c).alias(name) for c, name in OTHER.items()])
     gone = gone.union(matched(left.join(earlier, "word").where(fits)))
 
-    # One row for each set that has something to remove: its first line, and whether that goes too.
-    marks = sets.join(gone.withColumn("near", F.lit(True)), "id", "left").where("copies > 1 or near")
-    marks = marks.select("set_a", "set_b", F.col("id").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
+    # Sets with something to remove: all their lines where an earlier set is near, otherwise all but the first.
+    near = live.join(gone, "id", "left_semi").select("set_a", "set_b", F.col("id").alias("first"), F.lit(True).alias("near"))
+    marks = near.union(sets.where("copies > 1").select("set_a", "set_b", "id", F.lit(False)))
     places = docs.mapInArrow(_line_sets(counts, percent, False), at)
     hits = places.join(marks, ["set_a", "set_b"]).where("near or struct(doc_id, line) <> first")
     return hits.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
