@@ -24,9 +24,6 @@ from playmart.llm.common import WordHasher, cut, mixed, text_chunks
 # Any order common to all lines gives the same result, a good one gives short lists.
 SLOTS = 1 << 20
 
-# Names of the earlier line's columns where two lines meet.
-OTHER = {"id": "other", "bits": "other_bits", "n": "m", "i": "j"}
-
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, counts = WordHasher(), np.zeros(SLOTS, dtype=np.int64)
@@ -122,24 +119,24 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         rows = lines.where("size(posts) > 0").select("id", "bits", F.size("words").alias("n"), "words", F.explode("posts").alias("i"))
         return rows.select("id", "bits", "n", "i", F.expr("words[i]").alias("word"))
 
-    needed = f"({percent} * (n + m) + {99 + percent}) div {100 + percent}"
+    needed = f"({percent} * (a.n + b.n) + {99 + percent}) div {100 + percent}"
     fits = (
-        f"100 * least(n, m) >= {percent} * greatest(n, m) and least(n - i, m - j) >= {needed}"
-        f" and bit_count(bits ^ other_bits) <= n + m - 2 * ({needed})"
+        f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) and least(a.n - a.i, b.n - b.i) >= {needed}"
+        f" and bit_count(a.bits ^ b.bits) <= a.n + b.n - 2 * ({needed})"
     )
     # Most lines have no partner that passes the filters. One pass over all posts finds the others.
+    # Both sides are the same table, so it is shuffled once.
     posts = posted(sets)
-    partners = posts.select(F.col("word").alias("same"), *[F.col(c).alias(name) for c, name in OTHER.items()])
-    paired = posts.join(partners, F.expr(f"word = same and {fits} and id <> other"), "left_semi").select("id").distinct()
-    live = cut(sets.join(paired, "id", "left_semi"))
+    alike = F.expr(f"a.word = b.word and {fits} and a.id <> b.id")
+    paired = posts.alias("a").join(posts.alias("b"), alike, "left_semi").select("id").distinct()
+    live = cut(sets.where("size(posts) > 0").join(paired, "id", "left_semi"))
     whole = live.select(F.col("id").alias("end"), "words")
     posts = posted(live)
     # Each list's earliest line; a word that leads from one line only leads nowhere.
     heads = posts.groupBy("word").agg(F.min(F.struct("id", "bits", "n", "i")).alias("h"), F.count(F.lit(1)).alias("held")).where("held > 1")
-    heads = heads.select("word", *[F.col(f"h.{c}").alias(name) for c, name in OTHER.items()])
-    fits += " and other < id"
-    met = posts.join(heads, "word").withColumn("other", F.expr(f"if({fits}, other, null)"))
-    met = cut(met.select("id", "bits", "n", "i", "word", "other"))
+    fits += " and b.id < a.id"
+    met = posts.alias("a").join(heads.select("word", "h.*").alias("b"), "word")
+    met = cut(met.selectExpr("word", "a.id", "a.bits", "a.n", "a.i", f"if({fits}, b.id, null) as other"))
 
     def matched(pairs: DataFrame) -> DataFrame:
         """Ids of the later lines of ``pairs`` (id, other) whose word set matches the earlier line's."""
@@ -152,9 +149,9 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
 
     # Most lines of a large group match the earliest line of some list; only the others meet every earlier line.
     gone = cut(matched(met.where("other is not null")))
-    left = met.drop("other").join(gone, "id", "left_anti")
-    earlier = met.select("word", *[F.col(c).alias(name) for c, name in OTHER.items()])
-    gone = gone.union(matched(left.join(earlier, "word").where(fits)))
+    left = met.join(gone, "id", "left_anti")
+    later = left.alias("a").join(met.alias("b"), "word").where(fits).selectExpr("a.id", "b.id as other")
+    gone = gone.union(matched(later))
 
     # Sets with something to remove: all their lines where an earlier set is near, otherwise all but the first.
     near = live.join(gone, "id", "left_semi").select("set_a", "set_b", F.col("id").alias("first"), F.lit(True).alias("near"))
