@@ -186,6 +186,37 @@ FROM (
 QUALIFY rank <= 20
 """
 
+_TOGETHER = """
+played AS (
+    SELECT DISTINCT userId, sessionId, artist, song FROM listen_events
+    WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL AND userId <> ''
+),
+together AS (
+    SELECT a.artist, a.song, b.artist AS other_artist, b.song AS other_song, count(*) AS sessions,
+        CAST(row_number() OVER (PARTITION BY a.artist, a.song ORDER BY count(*) DESC, b.artist, b.song) AS INTEGER) AS rank
+    FROM played a JOIN played b ON a.userId = b.userId AND a.sessionId = b.sessionId
+    WHERE a.artist <> b.artist OR a.song <> b.song
+    GROUP BY a.artist, a.song, b.artist, b.song
+    QUALIFY rank <= 10
+)
+"""
+
+SONGS_PLAYED_TOGETHER_SQL = "WITH " + _TOGETHER + """
+SELECT artist, song, rank, other_artist, other_song, sessions FROM together
+"""
+
+RECOMMEND_TRACKS_SQL = "WITH " + _TOGETHER + """
+, known AS (SELECT DISTINCT userId, artist, song FROM played),
+scores AS (
+    SELECT userId, other_artist AS artist, other_song AS song, CAST(sum(sessions) AS BIGINT) AS score
+    FROM known JOIN together USING (artist, song) GROUP BY ALL
+)
+SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY score DESC, artist, song) AS INTEGER) AS rank,
+    artist, song, score
+FROM scores ANTI JOIN known USING (userId, artist, song)
+QUALIFY rank <= 10
+"""
+
 TOP_SONGS_PER_MONTH_SQL = _LATEST_RECORDS + ", " + _PLAYS + """
 , songs AS (SELECT DISTINCT title, duration, song_id FROM records WHERE song_id IS NOT NULL)
 SELECT year, month, CAST(rank AS INTEGER) AS rank, song_id, plays FROM (

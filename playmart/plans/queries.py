@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from playmart.operators import extract, history, reports
+from playmart.operators import extract, history, reports, together
 from playmart.operators.history import DIM_ARTISTS, DIM_LOG_DATA, DIM_SONGS, DIM_USER
 from playmart.operators.matching import songplays_wide
 from playmart.plans import pipeline
@@ -188,6 +188,16 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.session_summary(_sources(spark, data_dir).listen_events)
 
 
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track, the ten tracks most often played in the same session."""
+    return together.songs_played_together(_sources(spark, data_dir).listen_events)
+
+
+def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listener, ten unheard tracks that are played together with those they know."""
+    return together.recommend_tracks(_sources(spark, data_dir).listen_events)
+
+
 def daily_listeners_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_listeners_approx(_sources(spark, data_dir).listen_events)
 
