@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the event log as daily files land.
 
-The log arrives as one JSON Lines file per day under ``<landing>/log_date=<day>/``.
-Each job reads it with the declared event schema, one file per micro-batch so
-days are processed in arrival order, and keeps its progress in a checkpoint
+The log arrives as daily JSON Lines files under ``<landing>/log_date=<day>/``.
+Each job reads it with the declared event schema, all files that have landed
+since its last run as one micro-batch, and keeps its progress in a checkpoint
 folder: a stopped job restarts where it left off, neither losing nor
 repeating a row. Jobs that keep each row once compare a micro-batch with the
 rows already stored for the same event dates, so a row counts however late it
@@ -30,12 +30,11 @@ from playmart.sources import files
 from playmart.sources.events import PLAY_PAGE
 from playmart.sources.lake import materialize
 
-# Daily files per micro-batch for jobs whose result does not depend on the
-# order of files within a batch: a week at a time.
-WEEK_OF_FILES = 7
+# Rows of one session share their user's details.
+SESSION = ["event_date", "userId", "sessionId"]
 
 
-def event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+def event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The event log as a stream of daily files; without a number, all that have landed form one batch."""
     reader = spark.readStream.schema(LOGGED_EVENT)
     if files_per_trigger:
@@ -43,7 +42,7 @@ def event_stream(spark: SparkSession, landing: str, files_per_trigger: int | Non
     return reader.json(landing)
 
 
-def play_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+def play_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     return event_stream(spark, landing, files_per_trigger).where(F.col("page") == PLAY_PAGE)
 
 
@@ -75,13 +74,14 @@ def _stored(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
 
 
 def _append_unseen(stream: DataFrame, output: str, checkpoint: str, keys: list[str] | None = None,
-                   first: str | None = None) -> DataFrame:
+                   first: str | None = None, near: list[str] | None = None) -> DataFrame:
     """Append the stream's rows that are new in ``keys`` (default: all columns); return all stored rows.
 
     ``stream`` has an event time ``ts`` in milliseconds. Rows are stored by event
     date, and a micro-batch is compared with the stored rows of its own dates only.
     Of equal rows in one micro-batch the one with the least ``first`` stays. A batch
-    that is already stored is skipped, so a replay changes nothing.
+    that is already stored is skipped, so a replay changes nothing. ``near`` names key
+    columns whose rows resemble each other: shuffled and stored together they take less room.
     """
     output, schema = output.rstrip("/"), stream.schema
     keys = keys or stream.columns
@@ -90,16 +90,21 @@ def _append_unseen(stream: DataFrame, output: str, checkpoint: str, keys: list[s
         session, prefix = batch.sparkSession, f"batch=b{batch_id:012d}-"
         if any(n.startswith(prefix) for n in _committed_batches(session, output)):
             return
-        rows = batch.distinct()
-        if first:
-            rows = batch.groupBy(*keys).agg(F.min(first).alias(first)).select(*batch.columns)
         # Rows without a time share one date of their own.
         day = F.coalesce(F.to_date(F.timestamp_millis("ts")), F.lit(dt.date(1970, 1, 1)))
-        rows = rows.withColumn("event_date", day)
-        known = _stored(session, output, schema).join(rows.select("event_date").distinct(), "event_date", "left_semi")
-        same = [rows[k].eqNullSafe(known[k]) for k in ("event_date", *keys)]
-        fresh = rows.join(known, same, "left_anti")
-        fresh.write.mode("errorifexists").partitionBy("event_date").parquet(f"{output}/{prefix}{uuid.uuid4().hex[:8]}")
+        rows = batch.withColumn("event_date", day)
+        if near:
+            # Equal rows have equal values here too, so they meet in this one shuffle.
+            rows = rows.repartition(*near)
+        kept = [F.min(first).alias(first)] if first else []
+        rows = rows.groupBy("event_date", *keys).agg(*kept) if kept else rows.distinct()
+        rows = rows.select(*batch.columns, "event_date")
+        if _committed_batches(session, output):
+            dates = [r.event_date for r in batch.select(day.alias("event_date")).distinct().collect()]
+            known = _stored(session, output, schema).where(F.col("event_date").isin(dates))
+            same = [rows[k].eqNullSafe(known[k]) for k in ("event_date", *keys)]
+            rows = rows.join(known, same, "left_anti")
+        rows.write.mode("errorifexists").partitionBy("event_date").parquet(f"{output}/{prefix}{uuid.uuid4().hex[:8]}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     _run(writer.trigger(availableNow=True).start())
@@ -107,7 +112,7 @@ def _append_unseen(stream: DataFrame, output: str, checkpoint: str, keys: list[s
 
 
 def run_ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                    files_per_trigger: int = WEEK_OF_FILES) -> DataFrame:
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Append every play, with start_time, to the log dataset; repeats stay."""
     plays = play_stream(spark, landing, files_per_trigger)
     _append_parquet(plays.select(*EVENT_FIELDS, start_time("ts").alias("start_time")), output, checkpoint)
@@ -116,13 +121,13 @@ def run_ingest_logs(spark: SparkSession, landing: str, output: str, checkpoint:
 
 def run_dedup_events(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     """Keep each event (equal in all 18 fields) once, at its first arrival."""
-    events = event_stream(spark, landing, WEEK_OF_FILES).select("log_date", *EVENT_FIELDS)
-    return _append_unseen(events, output, checkpoint, EVENT_FIELDS, "log_date").drop("event_date")
+    events = event_stream(spark, landing).select("log_date", *EVENT_FIELDS)
+    return _append_unseen(events, output, checkpoint, EVENT_FIELDS, "log_date", SESSION).drop("event_date")
 
 
 def run_time_table(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     """Add a time row the first time a play ts is seen."""
-    plays = play_stream(spark, landing, WEEK_OF_FILES)
+    plays = play_stream(spark, landing)
     rows = plays.select("ts").withColumns(calendar_parts("ts")).select(*TIME_COLUMNS)
     return _append_unseen(rows, output, checkpoint).drop("event_date")
 
@@ -139,7 +144,7 @@ def run_fact_songplays(spark: SparkSession, landing: str, records: DataFrame, ou
         songs = songs.select(F.col("title").alias("song"), F.col("duration").alias("length"), "song_id", "artist_id")
         songs.distinct().write.mode("overwrite").parquet(kept)
     catalogue = spark.read.parquet(kept)
-    matched = play_stream(spark, landing, WEEK_OF_FILES).join(catalogue, ["song", "length"], "inner").select(
+    matched = play_stream(spark, landing).join(catalogue, ["song", "length"], "inner").select(
         "ts",
         F.col("userId").alias("user_id"),
         "level",
@@ -156,9 +161,9 @@ def run_hourly_plays(spark: SparkSession, landing: str, output: str, checkpoint:
 
     The stream stores each play once; the hours are counted from the stored plays.
     """
-    plays = play_stream(spark, landing, WEEK_OF_FILES).select(*EVENT_FIELDS)
+    plays = play_stream(spark, landing).select(*EVENT_FIELDS)
     hour = F.window(F.timestamp_millis("ts"), "1 hour").start
-    stored = _append_unseen(plays, output, checkpoint)
+    stored = _append_unseen(plays, output, checkpoint, near=SESSION)
     return stored.groupBy(hour.alias("window_start")).agg(F.count(F.lit(1)).alias("plays"))
 
 
@@ -192,7 +197,7 @@ def run_dim_user_upsert(spark: SparkSession, landing: str, output: str, checkpoi
             finally:
                 staged.unpersist()
 
-    plays = play_stream(spark, landing, None).select("log_date", *EVENT_FIELDS)
+    plays = play_stream(spark, landing).select("log_date", *EVENT_FIELDS)
     query = (
         plays.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
