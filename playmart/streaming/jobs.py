@@ -187,15 +187,14 @@ def run_dim_user_upsert(spark: SparkSession, landing: str, output: str, checkpoi
         target = f"{base}/state/{prefix}{uuid.uuid4().hex[:8]}"
         previous = _latest_state(session, base)
         state = session.read.parquet(previous) if previous else DIM_USER.empty(session)
-        days = [r.log_date for r in batch.select("log_date").distinct().orderBy("log_date").collect()]
+        # The users of all days are staged at once, so the files are parsed once and not for each day.
+        users = extract.users_batch(batch, by=["log_date"])
+        users = materialize(users, f"{base}/staged/{prefix}{uuid.uuid4().hex[:8]}", ["log_date"])
+        days = [r.log_date for r in users.select("log_date").distinct().orderBy("log_date").collect()]
         for day in days:
-            # The merge reads the staged users three times; keep them instead of parsing the files again.
-            staged = extract.users_batch(batch.where(F.col("log_date").eqNullSafe(F.lit(day)))).persist()
+            staged = users.where(F.col("log_date").eqNullSafe(F.lit(day))).drop("log_date")
             folder = target if day == days[-1] else f"{base}/steps/{prefix}{uuid.uuid4().hex[:8]}"
-            try:
-                state = materialize(merge_replay_safe(state, staged, DIM_USER, dt.datetime.now(dt.timezone.utc)), folder)
-            finally:
-                staged.unpersist()
+            state = materialize(merge_replay_safe(state, staged, DIM_USER, dt.datetime.now(dt.timezone.utc)), folder)
 
     plays = play_stream(spark, landing).select("log_date", *EVENT_FIELDS)
     query = (
