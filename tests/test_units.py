@@ -200,3 +200,13 @@ def _exact_top(rows, n):
     order = sorted(counts.items(), key=lambda kv: (-kv[1], (kv[0][0] is not None, kv[0][0] or ""),
                                                    (kv[0][1] is not None, kv[0][1] or "")))
     return [(a, s, c, i + 1) for i, ((a, s), c) in enumerate(order[:n])]
+
+
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_pairs_of_tracks_are_counted_by_number(spark, sf001):
+    for job in (q.songs_played_together, q.recommend_tracks):
+        assert not [line for line in _exchanges(job(spark, sf001)) if "other_artist" in line]
