@@ -18,10 +18,10 @@ Two merge rules are offered:
   in the same load: afterwards the current rows of each key in the batch are
   exactly its batch rows, and loading the same batch again changes nothing.
 
-Both are plain joins of the batch with current rows; closed rows are never read. The reference rule summarises the batch per key (the
-smallest and largest value of each tracked column) before joining, so a key
-repeated on many batch rows never multiplies rows, and rows with a NULL key,
-which can never match, skip the shuffles altogether.
+Both read the batch and current rows only, never closed ones, and bring them together by
+key in one shuffle. The reference rule compares a current row with the smallest and largest value
+of each tracked column in the batch, so a key repeated on many batch rows never multiplies
+rows, and rows with a NULL key, which can never match, skip the shuffle altogether.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,16 @@ class Dimension:
             part = F.date_add(F.lit("1970-01-01").cast("date"), F.least(F.floor(day), F.lit(2_000_000)).cast("int")).cast("string")
         return F.when(F.col(self.key).isNull(), "none").otherwise(part)
 
+    def place(self, spark: SparkSession) -> dict[str, Column]:
+        """How rows with a key are spread for storing: dates, each in as many shares as the cluster can use.
+
+        A key of the log begins with the user, whose rows resemble each other and stay together.
+        """
+        if not self.by_date:
+            return {}
+        shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+        return {"_part": self.part(), "_share": F.pmod(F.hash(F.substring_index(self.key, "-", 1)), F.lit(shares))}
+
     @property
     def business(self) -> list[str]:
         return [c for c in self.schema.fieldNames() if c not in schemas.HISTORY_COLUMNS]
@@ -82,19 +92,15 @@ DIM_LOG_DATA = Dimension("dim_log_data", schemas.DIM_LOG_DATA, "event_key", by_d
 DIMENSIONS = {d.name: d for d in (DIM_SONGS, DIM_ARTISTS, DIM_USER, DIM_LOG_DATA)}
 
 
-def _stamp(run_ts: dt.datetime) -> Column:
+def _stamp(run_ts: dt.datetime | None) -> Column:
     return F.lit(run_ts).cast("timestamp")
 
 
-def _all_true(columns: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, columns)
-
-
 def _any_true(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, columns)
 
 
-def _inserted(batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
+def _inserted(batch: DataFrame, dim: Dimension, run_ts: dt.datetime | None) -> DataFrame:
     stamp = _stamp(run_ts)
     return batch.select(
         *dim.business,
@@ -123,47 +129,35 @@ def _merged(change, state: DataFrame, batch: DataFrame, dim: Dimension, run_ts:
 # ---------------------------------------------------------------- reference rule
 
 
-def _batch_summary(batch: DataFrame, dim: Dimension) -> DataFrame:
-    """Per non-NULL key: smallest and largest non-NULL value of each compared column.
+def _reference_marked(current: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Current rows and the batch rows to insert (``_new``), with ``_closes`` set by the reference rule.
 
-    A current row differs from some batch row in column c exactly when its
-    value is non-NULL and the batch's non-NULL values of c are not all equal
-    to it, that is when the smallest or the largest of them differs from it.
+    A current row differs from some batch row in column c exactly when its value is
+    non-NULL and the smallest or the largest non-NULL value of c in the batch is another.
+    Batch and current rows of a key meet in one shuffle, in which rows also come to lie by
+    the part they are stored in. NULL keys never match and skip it.
     """
-    aggs = []
-    for c in dim.compared:
-        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
-    return batch.where(F.col(dim.key).isNotNull()).groupBy(dim.key).agg(*aggs)
-
-
-def _reference_closes(dim: Dimension) -> Column:
-    checks = []
+    rows = current.select(*dim.columns, F.lit(False).alias("_new"))
+    rows = rows.unionByName(_inserted(batch, dim, run_ts).withColumn("_new", F.lit(True)))
+    keyed = rows.where(F.col(dim.key).isNotNull())
+    place = dim.place(rows.sparkSession)
+    if place:
+        keyed = keyed.withColumns(place).repartition(*place)
+    same_key = Window.partitionBy(*place, dim.key)
+    differs = []
     for c in dim.compared:
-        lo, hi, mine = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(c)
-        checks.append(mine.isNotNull() & lo.isNotNull() & ((lo != mine) | (hi != mine)))
-    return F.coalesce(_any_true(checks), F.lit(False))
-
-
-def _reference_marked(current: DataFrame, batch: DataFrame, dim: Dimension) -> DataFrame:
-    """Current rows with a non-NULL key, with ``_closes`` set by the reference rule."""
-    keyed = current.where(F.col(dim.key).isNotNull())
-    joined = keyed.join(_batch_summary(batch, dim), dim.key, "left")
-    return joined.select(*dim.columns, _reference_closes(dim).alias("_closes"))
-
-
-def _reference_inserts(current: DataFrame, batch: DataFrame, dim: Dimension) -> DataFrame:
-    """Batch rows whose key no current row has; NULL keys always insert."""
-    keys = current.where(F.col(dim.key).isNotNull()).select(dim.key).distinct()
-    matched = batch.where(F.col(dim.key).isNotNull()).join(keys, dim.key, "left_anti")
-    return matched.unionByName(batch.where(F.col(dim.key).isNull()))
+        staged, mine = F.when(F.col("_new"), F.col(c)), F.col(c)
+        differs.append((F.min(staged).over(same_key) != mine) | (F.max(staged).over(same_key) != mine))
+    marked = keyed.select(
+        *dim.columns, "_new", F.min("_new").over(same_key).alias("_unknown"),
+        (~F.col("_new") & _any_true([F.coalesce(d, F.lit(False)) for d in differs])).alias("_closes"),
+    ).where("not _new or _unknown").drop("_unknown")
+    return marked.unionByName(rows.where(F.col(dim.key).isNull()).withColumn("_closes", F.lit(False)))
 
 
 def change_reference(current: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
     """What one load makes of the current rows by the reference rule: closed, kept and inserted ones."""
-    marked = _reference_marked(current, batch, dim)
-    untouched = current.where(F.col(dim.key).isNull())
-    inserted = _inserted(_reference_inserts(current, batch, dim), dim, run_ts)
-    return untouched.unionByName(_closed(marked, dim, run_ts)).unionByName(inserted)
+    return _closed(_reference_marked(current, batch, dim, run_ts), dim, run_ts)
 
 
 def merge_reference(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
@@ -174,32 +168,33 @@ def merge_reference(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts:
 # -------------------------------------------------------------- replay-safe rule
 
 
-def _replay_safe_marked(current: DataFrame, batch: DataFrame, dim: Dimension) -> DataFrame:
-    """Current rows with ``_closes``: key in the batch, no identical batch row."""
-    identity = [dim.key, *dim.compared]
-    same = batch.select(*[F.col(c).alias(f"_s_{c}") for c in identity]).withColumn("_same", F.lit(True))
-    touched = batch.select(F.col(dim.key).alias("_t_key")).distinct().withColumn("_touched", F.lit(True))
-    cur = current.alias("cur")
-    with_same = cur.join(
-        same, _all_true([F.col(f"cur.{c}").eqNullSafe(F.col(f"_s_{c}")) for c in identity]), "left"
-    ).select(*[F.col(f"cur.{c}") for c in dim.columns], "_same")
-    with_touch = with_same.join(touched, F.col(dim.key).eqNullSafe(F.col("_t_key")), "left")
-    closes = F.coalesce(F.col("_touched"), F.lit(False)) & F.col("_same").isNull()
-    return with_touch.select(*dim.columns, closes.alias("_closes"))
+def _replay_safe_marked(current: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Current rows and the batch rows to insert (``_new``), with ``_closes``: key in the batch, no identical batch row.
 
-
-def _replay_safe_inserts(current: DataFrame, batch: DataFrame, dim: Dimension) -> DataFrame:
-    """Batch rows with no identical current row (NULL equal to NULL)."""
-    identity = [dim.key, *dim.compared]
-    cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in identity])
-    cond = _all_true([F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in identity])
-    return batch.join(cur, cond, "left_anti")
+    NULL keys count as one key, but are spread by their other values: whether the batch
+    has one is asked beforehand.
+    """
+    unkeyed = F.col(dim.key).isNull()
+    any_unkeyed = F.lit(not batch.where(unkeyed).isEmpty())
+    rows = current.select(*dim.columns, F.lit(False).alias("_new"))
+    rows = rows.unionByName(_inserted(batch, dim, run_ts).withColumn("_new", F.lit(True)))
+    place = {**dim.place(rows.sparkSession), "_unkeyed": F.when(unkeyed, F.xxhash64(*dim.compared))}
+    rows = rows.withColumns(place)
+    if dim.by_date:
+        rows = rows.repartition(*place)
+    same_key = Window.partitionBy(*place, dim.key)
+    same_row = Window.partitionBy(*place, dim.key, *dim.compared)
+    touched = F.when(unkeyed, any_unkeyed).otherwise(F.max("_new").over(same_key))
+    marked = rows.select(
+        *dim.columns, "_new", F.min("_new").over(same_row).alias("_unknown"),
+        (~F.col("_new") & touched & ~F.max("_new").over(same_row)).alias("_closes"),
+    )
+    return marked.where("not _new or _unknown").drop("_unknown")
 
 
 def change_replay_safe(current: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
     """What one load makes of the current rows by the replay-safe rule: closed, kept and inserted ones."""
-    marked = _replay_safe_marked(current, batch, dim)
-    return _closed(marked, dim, run_ts).unionByName(_inserted(_replay_safe_inserts(current, batch, dim), dim, run_ts))
+    return _closed(_replay_safe_marked(current, batch, dim, run_ts), dim, run_ts)
 
 
 def merge_replay_safe(state: DataFrame, batch: DataFrame, dim: Dimension, run_ts: dt.datetime) -> DataFrame:
@@ -220,15 +215,11 @@ def preview_merge(state: DataFrame, batch: DataFrame, dim: Dimension, rule: str
     ``is_quarantined``.
     """
     current = state.select(*dim.columns).where(F.col("is_current"))
-    if rule == "reference":
-        marked = _reference_marked(current, batch, dim)
-        inserts = _reference_inserts(current, batch, dim)
-    else:
-        marked = _replay_safe_marked(current, batch, dim)
-        inserts = _replay_safe_inserts(current, batch, dim)
+    mark = _reference_marked if rule == "reference" else _replay_safe_marked
+    marked = mark(current, batch, dim)
     shown = [*dim.business, "is_quarantined"]
     closing = marked.where("_closes").select(F.lit("close").alias("action"), *shown)
-    inserting = inserts.select(F.lit("insert").alias("action"), *shown)
+    inserting = marked.where("_new").select(F.lit("insert").alias("action"), *shown)
     return closing.unionByName(inserting)
 
 

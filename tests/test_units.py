@@ -9,6 +9,7 @@ import pytest
 from playmart.functions.keys import event_key
 from playmart.functions.quality import suspect_play
 from playmart.functions.timeparts import calendar_parts
+from playmart.operators import history
 from playmart.operators.history import Dimension, merge_reference, merge_replay_safe
 from playmart.operators.matching import fact_songplays
 from playmart.schemas import DIM_LOG_DATA, EVENT
@@ -208,5 +209,15 @@ def _exchanges(df):
 
 
 def test_pairs_of_tracks_are_counted_by_number(spark, sf001):
+    from playmart.plans import queries as q
     for job in (q.songs_played_together, q.recommend_tracks):
         assert not [line for line in _exchanges(job(spark, sf001)) if "other_artist" in line]
+
+
+def test_a_load_meets_the_current_rows_in_one_shuffle(spark):
+    for dim in (history.DIM_USER, history.DIM_LOG_DATA):
+        for change in history.CHANGE_RULES.values():
+            rows = spark.range(3).selectExpr(*[f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in dim.schema])
+            merged = change(rows, rows.select(*dim.business, "is_quarantined"), dim, dt.datetime(2024, 1, 1))
+            plan = merged._jdf.queryExecution().sparkPlan().toString()
+            assert "Join" not in plan and len(_exchanges(merged)) <= 1
