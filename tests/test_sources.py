@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.quality import audit_stamp
 from playmart.plans import pipeline
 from playmart.schemas import EVENT_FIELDS
+from playmart.session import new_folder
 from playmart.sources import catalog, catalogue, events, lake
 
 
@@ -146,3 +148,18 @@ def test_files_that_land_between_runs_are_loaded(spark, tmp_path, sf001):
     assert grown.store.root == kept.store.root
     assert sorted(map(str, grown.through("dim_user", runs[1].run_id).collect())) == sorted(map(str, fresh.collect()))
     assert len(grown.store.names("dim_user")) == 2
+
+
+def test_each_catalogue_body_is_parsed_once(spark):
+    files = spark.createDataFrame([("A/A/A/a.json", '{"song_id": "S"}', dt.datetime(2024, 1, 1))], "path string, body string, delivered_at timestamp")
+    plan = catalogue.parse_song_files(files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark):
+    rows = spark.range(40).select((F.col("id") % 20).alias("folder"), "id")
+    written = lake.write_partitioned(rows, new_folder(spark, "folders"), ["folder"], many_folders=True)
+    stored = spark.read.parquet(written).select("folder", "id", F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task"))
+    assert sorted(r.id for r in stored.collect()) == list(range(40))
+    assert stored.select("task").distinct().count() > 1
+    assert stored.select("folder", "task").distinct().count() == 20
