@@ -2,9 +2,9 @@
 
 A run of ``SPAN`` bytes is an anchor if the lowest of its ``INNER``-byte substrings,
 by hash, is the first or the last. That depends on the run alone, not on what stands
-around it, so an edit changes only the anchors it touches. A fingerprint keeps the
-anchors with the lowest hashes, a fixed share of them in long texts, in text order; two texts are compared by the anchors
-they share in the same order.
+around it, so an edit changes only the anchors it touches. Anchors overlap, so together
+with the first and the last run they cover every byte. A fingerprint keeps all of them,
+in text order; two texts are compared by the anchors they share in the same order.
 """
 
 from __future__ import annotations
@@ -22,14 +22,10 @@ from playmart.llm.common import mixed
 INNER = 8
 INSIDE = 16
 SPAN = INNER + INSIDE - 1
-# A short text keeps this many anchors, or all it has; a long one all those below ``KEPT_BELOW``,
-# a thirty-second of the 32-bit range, so that its fingerprint grows with it.
-ANCHORS = 128
-KEPT_BELOW = 2**27
 
 
 def anchors(text: str) -> np.ndarray:
-    """The 32-bit anchors of a whole text, in text order; those that a fingerprint keeps."""
+    """The distinct 32-bit anchors of a whole text, in text order."""
     raw = text.encode("utf-8", "replace")
     if len(raw) < SPAN:
         return np.array([zlib.crc32(raw)] if raw else [], dtype=np.uint32)
@@ -38,41 +34,35 @@ def anchors(text: str) -> np.ndarray:
     for step in (1, 2, 4, 8):
         lowest = np.minimum(lowest[:-step], lowest[step:])
     last = INSIDE - 1
-    at = np.flatnonzero((inner[: len(lowest)] == lowest) | (inner[last:] == lowest))
+    chosen = (inner[: len(lowest)] == lowest) | (inner[last:] == lowest)
+    chosen[[0, -1]] = True
+    at = np.flatnonzero(chosen)
     with np.errstate(over="ignore"):
         found = mixed(inner[at] ^ (inner[at + INNER] << np.uint64(1)) * np.uint64(3) ^ inner[at + last] * np.uint64(5))
     values, first = np.unique((found >> np.uint64(32)).astype(np.uint32), return_index=True)
-    kept = max(ANCHORS, int(np.searchsorted(values, KEPT_BELOW)))
-    return values[:kept][np.argsort(first[:kept])]
-
-
-def _known_below(marks: np.ndarray) -> int:
-    """The hash up to which ``marks`` hold every anchor of their text."""
-    if len(marks) < ANCHORS:
-        return 2**32 - 1
-    return max(int(marks.max()), KEPT_BELOW - 1)
+    return values[np.argsort(first)]
 
 
 def alike(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of the anchors known of both texts that both hold in the same order, 0 to 1."""
+    """Share of the anchors of two texts that both hold in the same order, 0 to 1."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    limit = min(_known_below(a), _known_below(b))
-    joint = np.union1d(a, b)
-    joint = joint[joint <= limit]
-    places = {v: i for i, v in enumerate(b.tolist())}
+    common, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     tops: list[int] = []
-    for v in a[a <= limit].tolist():
-        place = places.get(v)
-        if place is not None:
-            # The longest run of ascending places: anchors that moved do not count.
-            i = bisect_left(tops, place)
-            tops[i : i + 1] = [place]
-    return len(tops) / len(joint)
+    for place in in_b[np.argsort(in_a)].tolist():
+        # The longest run of ascending places: anchors that moved do not count.
+        i = bisect_left(tops, place)
+        tops[i : i + 1] = [place]
+    return len(tops) / (len(a) + len(b) - len(common))
+
+
+def written(marks: np.ndarray) -> str:
+    """A fingerprint as text: 8 hex digits for each anchor."""
+    return marks.astype(">u4").tobytes().hex()
 
 
 def _marks(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: anchors(t or "").astype(">u4").tobytes().hex())
+    return texts.map(lambda t: written(anchors(t or "")))
 
 
 def _compared(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -195,7 +195,16 @@ def test_fingerprints_of_long_texts_show_a_changed_paragraph():
     text = "\n".join(paragraphs)
     marks = fingerprints.anchors(text)
     changed = fingerprints.anchors("\n".join([*paragraphs[:7], words(1000), *paragraphs[8:]]))
-    assert len(marks) > 2 * fingerprints.ANCHORS
+    assert len(marks) > 2 * 128
     assert fingerprints.alike(marks, marks) == 1 and 0.8 < fingerprints.alike(marks, changed) < 0.98
     part = fingerprints.anchors(paragraphs[3])
     assert 0 < fingerprints.alike(marks, part) < 0.15
+
+
+def test_fingerprints_see_a_change_anywhere_in_a_long_text():
+    # made-up words
+    pick = random.Random(8)
+    text = " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(5000))
+    marks = fingerprints.anchors(text).tolist()
+    for at in [0, len(text) - 1, *pick.sample(range(len(text)), 60)]:
+        assert fingerprints.anchors(text[:at] + "#" + text[at + 1 :]).tolist() != marks
