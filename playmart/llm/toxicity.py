@@ -36,6 +36,8 @@ FEATURES = 9
 PLAIN, PERSON, INSULT, DISGUISED = range(4)
 NEAR = 5
 MEMO_WORDS = 300_000
+# Scored rows leave in batches of this many, so that a task never holds a large batch twice.
+ROWS = 500
 
 
 class _WordKinds(dict):
@@ -164,25 +166,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 4000)
     return lexicon, fit(x, y)
 
 
+def scored(batches: Iterator[pa.RecordBatch], model: tuple[frozenset[str], BoostedTrees], name: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with their probabilities as the column ``name``, ``ROWS`` at a time."""
+    lexicon, trees = model
+    kinds = _WordKinds(lexicon)
+    for batch in batches:
+        for first in range(0, len(batch), ROWS):
+            part = batch.slice(first, ROWS)
+            x = np.array([features(t.as_py() or "", kinds) for t in part.column("text")]).reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(trees.probabilities(x), pa.float64())], [*part.schema.names, name])
+
+
 def score_toxicity(docs: DataFrame, model: tuple[frozenset[str], BoostedTrees], name: str = "toxicity") -> DataFrame:
     """``docs`` with the column ``name``: the probability that the whole text is toxic.
 
     Only ``text`` is read. Null and empty texts get the score of a text without any
     sign of toxicity. An input column called ``name`` is replaced; others pass through.
     """
-    lexicon, trees = model
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = _WordKinds(lexicon)
-        for batch in batches:
-            x = np.array([features(t.as_py() or "", kinds) for t in batch.column("text")]).reshape(-1, FEATURES)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(trees.probabilities(x), pa.float64())], [*batch.schema.names, name]
-            )
-
     rest = docs.drop(name)
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.schema.fields)
-    return rest.mapInArrow(scored, f"{fields}, `{name}` double")
+    return rest.mapInArrow(lambda batches: scored(batches, model, name), f"{fields}, `{name}` double")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

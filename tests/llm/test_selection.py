@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from playmart.llm import mixing, quality_rules, toxicity
@@ -129,3 +130,11 @@ def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
     blank = toxicity.fit_toxicity(docs, known.where("false"))
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(docs, blank).collect())
+
+
+def test_large_batches_are_scored_in_small_ones(spark, no_docs):
+    model = toxicity.fit_toxicity(no_docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    texts = [f"text {i}" for i in range(2 * toxicity.ROWS + 1)]
+    batches = list(toxicity.scored(iter([pa.RecordBatch.from_pydict({"text": texts})]), model, "score"))
+    assert [len(b) for b in batches] == [toxicity.ROWS, toxicity.ROWS, 1]
+    assert [t for b in batches for t in b.column("text").to_pylist()] == texts
