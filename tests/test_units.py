@@ -9,7 +9,7 @@ import pytest
 from playmart.functions.keys import event_key
 from playmart.functions.quality import suspect_play
 from playmart.functions.timeparts import calendar_parts
-from playmart.operators import history
+from playmart.operators import extract, history
 from playmart.operators.history import Dimension, merge_reference, merge_replay_safe
 from playmart.operators.matching import fact_songplays
 from playmart.schemas import DIM_LOG_DATA, EVENT
@@ -221,3 +221,13 @@ def test_a_load_meets_the_current_rows_in_one_shuffle(spark):
             merged = change(rows, rows.select(*dim.business, "is_quarantined"), dim, dt.datetime(2024, 1, 1))
             plan = merged._jdf.queryExecution().sparkPlan().toString()
             assert "Join" not in plan and len(_exchanges(merged)) <= 1
+
+
+def test_a_load_of_the_log_takes_one_shuffle_and_counts_repeated_plays_once(spark):
+    event = _event(userId="1", artist="a", registration=1.0, sessionId=1, firstName="f", lastName="l", auth="x", ts=5, status=200)
+    unkeyed = _event(artist="a", ts=5, status=200)
+    plays = spark.createDataFrame([event, event, unkeyed, unkeyed], EVENT)
+    for change in history.CHANGE_RULES.values():
+        merged = change(history.DIM_LOG_DATA.empty(spark), extract.log_batch(plays, repeats=True), history.DIM_LOG_DATA, RUNS[0])
+        assert len(_exchanges(merged)) <= 1
+        assert sorted(r.event_key or "" for r in merged.collect()) == ["", "1-a-1-1-f-l-x-5"]
