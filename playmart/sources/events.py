@@ -11,6 +11,9 @@ from playmart.schemas import EVENT, EVENT_FIELDS
 
 PLAY_PAGE = "NextSong"
 
+# Rows of the log take many times more room in memory than in its files.
+PARTS_PER_SPLIT = 16
+
 
 def scan_event_files(spark: SparkSession, root: str) -> DataFrame:
     """Read daily JSON Lines files ``<root>/YYYY-MM-DD-events.json``.
@@ -42,6 +45,15 @@ def window_plays(events: DataFrame, log_from: dt.date | None = None, log_to: dt.
     return filter_plays(in_window(events, log_from, log_to)).select(*EVENT_FIELDS)
 
 
+def by_session(events: DataFrame) -> DataFrame:
+    """Events with those of a session together, equal ones among them.
+
+    What is then grouped by all fields needs no other shuffle. The parts are counted by
+    the parts read, whose size has a limit: so the rows that a task holds have one too.
+    """
+    return events.repartition(PARTS_PER_SPLIT * events.rdd.getNumPartitions(), "userId", "sessionId")
+
+
 def distinct_plays(events: DataFrame) -> DataFrame:
     """Plays with rows equal in all 18 event fields counted once (file ignored)."""
-    return filter_plays(events).select(*EVENT_FIELDS).distinct()
+    return by_session(filter_plays(events).select(*EVENT_FIELDS)).distinct()

@@ -13,6 +13,7 @@ from playmart.operators import extract, history
 from playmart.operators.history import Dimension, merge_reference, merge_replay_safe
 from playmart.operators.matching import fact_songplays
 from playmart.schemas import DIM_LOG_DATA, EVENT
+from playmart.sources.events import distinct_plays
 from playmart.sources.catalogue import parse_song_files
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
@@ -231,3 +232,12 @@ def test_a_load_of_the_log_takes_one_shuffle_and_counts_repeated_plays_once(spar
         merged = change(history.DIM_LOG_DATA.empty(spark), extract.log_batch(plays, repeats=True), history.DIM_LOG_DATA, RUNS[0])
         assert len(_exchanges(merged)) <= 1
         assert sorted(r.event_key or "" for r in merged.collect()) == ["", "1-a-1-1-f-l-x-5"]
+
+
+def test_distinct_plays_are_gathered_in_parts_that_grow_in_number(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/listen_events.parquet")
+    more = events.repartition(3)
+    more = spark.createDataFrame(more.rdd, events.schema)
+    for log in (events, more):
+        lines = _exchanges(distinct_plays(log))
+        assert len(lines) == 1 and f", {16 * log.rdd.getNumPartitions()})" in lines[0]
