@@ -15,7 +15,7 @@ from playmart.functions.quality import bad_status, null_artist, null_user
 from playmart.functions.timeparts import time_hour, time_month, time_weekday, time_year, utc_date
 from playmart.schemas import EVENT_FIELDS, SONG_RECORD
 from playmart.sources.catalogue import distinct_deliveries, parse_song_files
-from playmart.sources.events import distinct_plays, filter_plays
+from playmart.sources.events import by_session, distinct_plays, filter_plays
 
 # Precision of the HyperLogLog sketches used for distinct listeners:
 # 2^14 buckets, about 0.8% relative standard error once a group is large.
@@ -75,7 +75,7 @@ def late_events(events: DataFrame) -> DataFrame:
 
 def duplicate_events(events: DataFrame) -> DataFrame:
     """Groups of events equal in all 18 fields that were logged more than once."""
-    groups = events.groupBy(*EVENT_FIELDS).agg(
+    groups = by_session(events).groupBy(*EVENT_FIELDS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("log_date").alias("files"),
         F.min("log_date").alias("first_log_date"),

@@ -241,3 +241,8 @@ def test_distinct_plays_are_gathered_in_parts_that_grow_in_number(spark, sf001):
     for log in (events, more):
         lines = _exchanges(distinct_plays(log))
         assert len(lines) == 1 and f", {16 * log.rdd.getNumPartitions()})" in lines[0]
+
+
+def test_repeated_events_are_found_in_one_shuffle(spark, sf001):
+    from playmart.plans import queries as q
+    assert len(_exchanges(q.duplicate_events(spark, sf001))) == 1
