@@ -39,6 +39,13 @@ from playmart import schemas
 from playmart.functions.keys import event_key
 from playmart.functions.timeparts import start_time
 
+
+def date_part(text: Column | str) -> Column:
+    """The date, as text, under which rows are stored whose key, or ts as text, is ``text``."""
+    day = F.substring_index(text, "-", -1).cast("bigint") / 86_400_000
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.least(F.floor(day), F.lit(2_000_000)).cast("int")).cast("string")
+
+
 # Looks at the rows that a merge brings together and hands them on.
 Watch = Callable[[DataFrame], DataFrame]
 
@@ -60,10 +67,7 @@ class Dimension:
 
         Rows of one key always share a part, so a load concerns the parts of its batch only.
         """
-        part = F.lit("all")
-        if self.by_date:
-            day = F.substring_index(self.key, "-", -1).cast("bigint") / 86_400_000
-            part = F.date_add(F.lit("1970-01-01").cast("date"), F.least(F.floor(day), F.lit(2_000_000)).cast("int")).cast("string")
+        part = date_part(self.key) if self.by_date else F.lit("all")
         return F.when(F.col(self.key).isNull(), "none").otherwise(part)
 
     def place(self, spark: SparkSession) -> dict[str, Column]:

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.matching import fact_songplays
 from playmart.plans import queries as q
 from playmart.plans.pipeline import Pipeline
 from playmart.plans.warehouse import FACT, SILVER_TABLES, Warehouse, read_sources, warehouse_of
@@ -59,6 +60,20 @@ def test_a_later_session_applies_missing_runs_only(spark, sf001, tmp_path, appli
         assert rows(spark.table(f"{Warehouse(spark, later, root).database}.{table}")) == rows(fresh[table])
 
 
+def test_fact_reads_the_dates_of_its_time_table_only(spark, sf001, tmp_path):
+    sources = up_to(read_sources(spark, sf001), 3)
+    # Made up for the test: each play a second time, as long before 1970 as it was after.
+    early = sources.listen_events.withColumn("ts", -F.col("ts"))
+    store = Warehouse(spark, replace(sources, listen_events=sources.listen_events.unionByName(early)), str(tmp_path / "kept"))
+    tables = store.through_all(["dim_songs", "dim_log_data", "dim_time"])
+    fact, log = store.fact(), tables["dim_log_data"]
+    expected = rows(fact_songplays(tables["dim_songs"], log, tables["dim_time"]))
+    assert rows(fact) == expected and min(expected)[0] < 0 < max(expected)[0]
+    days = lambda df: {f.split("/part=")[1].split("/")[0] for f in df.inputFiles() if "/dim_log_data/" in f} - {"none"}
+    loaded = {str(dt.date(1970, 1, 1) + dt.timedelta(days=abs(r.ts) // 86_400_000)) for r in tables["dim_time"].where("ts is not null").collect()}
+    assert days(fact) == loaded & days(log) < days(log)
+
+
 def test_replaced_inputs_are_loaded_again(spark, sf001, tmp_path):
     landing = str(tmp_path / "landing")
     sources = up_to(read_sources(spark, sf001), 2)
